@@ -247,3 +247,130 @@ def idle_time_by_driver_month(spark: SparkSession, source_dir: str) -> DataFrame
 def repair_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return insights.repair_cost_rollup(t.repairs, t.trucks)
+
+
+# Ingest, merge, validation and outputs -------------------------------------------
+#
+# These jobs write stored tables.  ``target`` defaults to a fresh folder for
+# the run under the session's shared checkpoint folder.
+
+
+def _target(spark: SparkSession, name: str, target: str | None) -> str:
+    from fleetwise.sources.store import work_location
+
+    return target or work_location(spark, name)
+
+
+def ingest_delivery_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Type the raw tracking feed, quarantine bad rows and return the typed messages."""
+    from fleetwise.plans.feeds import EventStore
+
+    store = EventStore(spark, _target(spark, "ingest_delivery_events", target))
+    store.merge_raw(_tables(spark, source_dir).delivery_events, tag=f"ingest:{source_dir}")
+    return store.messages()
+
+
+def upsert_delivery_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the feed, one arrival year per batch, into the current-state table and return it."""
+    from fleetwise.plans.feeds import EventStore, merge_feed_in_batches
+
+    store = EventStore(spark, _target(spark, "upsert_delivery_events", target))
+    merge_feed_in_batches(store, _tables(spark, source_dir).delivery_events, unit="year")
+    return store.current()
+
+
+def ingest_safety_incidents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Type the raw incident table, quarantine bad dates and return the typed incidents."""
+    from fleetwise.plans.feeds import ingest_safety_incidents as ingest
+
+    root = _target(spark, "ingest_safety_incidents", target)
+    return ingest(spark, _tables(spark, source_dir).safety_incidents, root, tag=f"ingest:{source_dir}")
+
+
+def dedupe_fuel_purchases(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge fuel purchases into a table keyed by purchase id and return it."""
+    from fleetwise.plans.feeds import FuelStore
+
+    store = FuelStore(spark, _target(spark, "dedupe_fuel_purchases", target))
+    store.merge(_tables(spark, source_dir).fuel_purchases, tag=f"load:{source_dir}")
+    return store.read()
+
+
+def dedupe_maintenance_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair invoices without double entries, flagged by whether the truck is listed."""
+    return _tables(spark, source_dir).repairs
+
+
+def validate_fleet_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Validate all raw tables and return the violation report."""
+    from fleetwise.plans.feeds import validate_fleet_tables as validate
+
+    return validate(spark, source_dir, _target(spark, "validate_fleet_tables", target))
+
+
+def export_delivery_master(
+    spark: SparkSession, source_dir: str, target: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """Export the per-delivery master dataset partitioned by activity year; return it read back."""
+    root = _target(spark, "export_delivery_master", target)
+    return reporting.export_delivery_master(_tables(spark, source_dir), root, as_of)
+
+
+def run_fleet_reports(spark: SparkSession, source_dir: str, target: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Write every report of the analysis for as_of; return the rows written per report."""
+    from fleetwise.plans.runs import run_fleet_reports as run
+
+    return run(_tables(spark, source_dir), _target(spark, "run_fleet_reports", target), as_of)
+
+
+# Streaming ------------------------------------------------------------------------
+#
+# Each job streams the feed table with its declared schema until caught up
+# (trigger availableNow), keeping its Spark checkpoint and stored tables
+# under ``target``; calling it again with the same target resumes.
+
+
+def stream_delivery_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_delivery_events", target)
+    return stream.stream_delivery_events(spark, feeds.read_feed(spark, source_dir, "delivery_events"), root)
+
+
+def stream_on_time_rate_hourly(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_on_time_rate_hourly", target)
+    return stream.stream_on_time_rate_hourly(spark, feeds.read_feed(spark, source_dir, "delivery_events"), root)
+
+
+def stream_event_arrival_lag(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_event_arrival_lag", target)
+    return stream.stream_event_arrival_lag(spark, feeds.read_feed(spark, source_dir, "delivery_events"), root)
+
+
+def stream_late_delivery_alerts(
+    spark: SparkSession, source_dir: str, target: str | None = None, threshold_minutes: int = 120
+) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_late_delivery_alerts", target)
+    feed = feeds.read_feed(spark, source_dir, "delivery_events")
+    return stream.stream_late_delivery_alerts(spark, feed, root, threshold_minutes)
+
+
+def stream_open_loads_by_customer(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_open_loads_by_customer", target)
+    feed = feeds.read_feed(spark, source_dir, "delivery_events")
+    return stream.stream_open_loads_by_customer(spark, feed, _tables(spark, source_dir).loads, root)
+
+
+def stream_fuel_spend_by_truck_day(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_fuel_spend_by_truck_day", target)
+    return stream.stream_fuel_spend_by_truck_day(spark, feeds.read_feed(spark, source_dir, "fuel_purchases"), root)

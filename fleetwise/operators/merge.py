@@ -1,0 +1,127 @@
+"""Key-based merges into stored tables.
+
+A ``KeyedStore`` keeps one row per key, hash-bucketed on the key.  Merging
+a batch rewrites only the buckets the batch touches; untouched buckets keep
+their data folders.  Each merge is one commit: the rewritten buckets, any
+appended history and the batch's tag become visible together, so a batch
+that is re-run (after a failure, or by mistake) has no further effect.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleetwise.sources.store import Commit, StoredTable
+
+BUCKET = "_bucket"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class KeyedStore:
+    """A stored table with one row per ``key``, in ``buckets`` hash buckets.
+
+    ``history`` optionally keeps an append-only log of distinct input rows
+    (distinct on ``history_key``), partitioned by ``history_partition``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        schema: StructType,
+        buckets: int = 32,
+        history_schema: StructType | None = None,
+        history_key: tuple[str, ...] | None = None,
+        history_partition: tuple[str, Callable[[], Column]] | None = None,
+    ):
+        self.spark = spark
+        self.table = StoredTable(spark, root)
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+        self.history_schema = history_schema
+        self.history_key = history_key
+        self.history_partition = history_partition
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _info(self) -> dict:
+        head = self.table.latest()
+        return dict(head.info) if head else {"buckets": {}, "history": [], "extra": {}}
+
+    def read(self) -> DataFrame:
+        """Current rows, one per key."""
+        return self.table.read_paths(sorted(self._info()["buckets"].values()), self.schema)
+
+    def read_history(self) -> DataFrame:
+        """All distinct input rows merged so far."""
+        return self.table.read_paths(self._info()["history"], self.history_schema)
+
+    def extra(self) -> dict:
+        return self._info().get("extra", {})
+
+    def has_tag(self, tag: str) -> bool:
+        return tag in self.table.tags()
+
+    def merge(self, batch: DataFrame, combine: Combine, tag: str | None = None, extra: dict | None = None) -> tuple[Commit | None, int]:
+        """Merge the batch rows not seen before; returns the commit and their count.
+
+        Rows are new when their ``history_key`` (with a history) or ``key``
+        (without) is not stored yet.  ``combine(old_rows, new_rows)`` returns
+        the merged rows of the touched buckets.  ``(None, 0)`` when ``tag``
+        already committed.
+        """
+        if tag is not None and self.has_tag(tag):
+            return None, 0
+        seen_key = list(self.history_key) if self.history_key else [self.key]
+        seen = self.read_history() if self.history_key else self.read()
+        fresh = batch.dropDuplicates(seen_key).join(seen.select(*seen_key), seen_key, "left_anti")
+        return self._apply(fresh, combine, tag, extra, keep_history=bool(self.history_key))
+
+    def upsert(self, rows: DataFrame, combine: Combine, tag: str | None = None, extra: dict | None = None) -> Commit | None:
+        """Combine ``rows`` (changes keyed by ``key``) with the stored rows of their buckets."""
+        if tag is not None and self.has_tag(tag):
+            return None
+        commit, _ = self._apply(rows, combine, tag, extra, keep_history=False)
+        return commit
+
+    def _apply(self, fresh: DataFrame, combine: Combine, tag, extra, keep_history: bool) -> tuple[Commit, int]:
+        info = self._info()
+        fresh = fresh.withColumn(BUCKET, self._bucket()).cache()
+        # One small row per touched bucket (at most ``buckets``), plus the count.
+        per_bucket = fresh.groupBy(BUCKET).count().collect()
+        touched = sorted(r[0] for r in per_bucket)
+        fresh_rows = sum(r[1] for r in per_bucket)
+        buckets = dict(info["buckets"])
+        history = list(info["history"])
+        if touched:
+            rows = fresh.drop(BUCKET)
+            if keep_history:
+                log, part_by = rows, None
+                if self.history_partition:
+                    name, expr = self.history_partition
+                    log, part_by = rows.withColumn(name, expr()), [name]
+                history.append(self.table.write_data(log, part_by))
+            old_paths = [buckets[str(b)] for b in touched if str(b) in buckets]
+            old = self.table.read_paths(old_paths, self.schema)
+            merged = combine(old, rows).select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
+            # One writer per bucket: a rewrite produces one file per touched bucket.
+            path = self.table.write_data(merged.repartition(BUCKET), [BUCKET])
+            for b in touched:
+                buckets[str(b)] = f"{path}/{BUCKET}={b}"
+        fresh.unpersist()
+        extras = dict(info.get("extra", {}))
+        for name, value in (extra or {}).items():
+            if name.endswith("_paths"):
+                extras[name] = list(extras.get(name, [])) + list(value)
+            else:
+                extras[name] = value
+        commit = self.table.commit({"buckets": buckets, "history": history, "extra": extras}, tag)
+        return commit, fresh_rows

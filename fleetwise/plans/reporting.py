@@ -141,3 +141,27 @@ def pivot_report(tables: FleetTables, as_of: str | datetime | None = None) -> Da
         F.count_if(tier == labels.TIER_C).alias("tier_c"),
         F.count_if(tier.isNull()).alias("no_tier"),
     )
+
+
+def export_delivery_master(tables: FleetTables, root: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Write the per-delivery master dataset partitioned by activity year and return it read back.
+
+    Each export goes to a fresh folder and becomes current only when its
+    commit record is written, so a reader sees the previous export or the
+    new one, never a mix, and exporting twice leaves one copy.
+    """
+    from fleetwise.sources.store import StoredTable
+
+    master = master_dataset_per_delivery(tables, as_of)
+    table = StoredTable(tables.spark, root)
+    path = table.write_data(master.repartition("activity_year"), ["activity_year"])
+    table.commit({"path": path})
+    return read_export(tables.spark, root, master.schema)
+
+
+def read_export(spark, root: str, schema) -> DataFrame:
+    """The current export under ``root``."""
+    from fleetwise.sources.store import StoredTable
+
+    head = StoredTable(spark, root).latest()
+    return spark.read.schema(schema).parquet(head.info["path"]).select(*schema.fieldNames())

@@ -1,22 +1,23 @@
 """Stored tables in the shared work folder.
 
 Jobs that keep state between runs (current-state merges, exports, report
-runs) write under the folder the cluster names in ``spark.checkpoint.dir``.
-A stored table is a folder of immutable versions; a version becomes visible
-only when its commit record is written, so readers never see a half-written
-table and a re-run can tell what already committed.
+runs) write under the folder the cluster names in ``spark.checkpoint.dir``
+unless given another location.  A stored table is a folder of immutable
+data folders plus commit records; a version becomes visible only when its
+commit record is written, so readers never see a half-written table, and a
+commit's ``tag`` (a batch id, a run key) tells a re-run what already took
+effect.  Data and commit records are both written by Spark, so the layout
+works on any Hadoop-compatible file system.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
@@ -24,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     Read from the session (``spark.checkpoint.dir``, or a directory set with
-    ``SparkContext.setCheckpointDir``).  Only a local-mode session without
-    either gets a fresh private folder, so tests run anywhere.
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session with
+    neither gets a fresh private folder, so tests run anywhere.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,8 +46,15 @@ def work_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/fleetwise/{name}/{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of ``schema`` planned in the JVM (no Python rows)."""
+    from pyspark.sql import functions as F
+
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (cuts lineage; survives executor loss)."""
+    """Reliable checkpoint: cuts lineage and survives executor loss."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -55,7 +63,6 @@ _COMMIT_SCHEMA = StructType(
     [
         StructField("version", LongType()),
         StructField("tag", StringType()),
-        StructField("data", StringType()),
         StructField("info", StringType()),
     ]
 )
@@ -65,76 +72,77 @@ _COMMIT_SCHEMA = StructType(
 class Commit:
     version: int
     tag: str | None
-    data: str
-    info: dict
+    info: dict = field(default_factory=dict)
 
 
 class StoredTable:
-    """A versioned table: ``<root>/data/<version>`` plus ``<root>/_commits/<version>``.
+    """A versioned table rooted at ``root``.
 
-    Writing a version goes through Spark's file commit protocol, and the
-    commit record is written last, also by Spark, so the table works on any
-    Hadoop-compatible file system.  ``tag`` records which input produced a
-    version (a batch id, a run key), which makes re-running that input a
-    no-op.
+    ``<root>/data/<id>`` holds immutable data folders; ``<root>/_commits/<v>``
+    holds one JSON record per version.  A record's ``info`` names the data
+    folders that make up that version, so a new version can reuse folders of
+    the previous one and rewrite only what changed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _commits(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(
-            (Commit(r.version, r.tag, r.data, json.loads(r.info or "{}")) for r in rows),
-            key=lambda c: c.version,
-        )
+        self._cache: list[Commit] | None = None
+
+    def commits(self) -> list[Commit]:
+        if self._cache is None:
+            try:
+                rows = (
+                    self.spark.read.schema(_COMMIT_SCHEMA)
+                    .option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_commits")
+                    .collect()
+                )
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._cache = sorted(
+                (Commit(r.version, r.tag, json.loads(r.info or "{}")) for r in rows), key=lambda c: c.version
+            )
+        return self._cache
 
     def latest(self) -> Commit | None:
-        commits = self._commits()
+        commits = self.commits()
         return commits[-1] if commits else None
 
-    def has_tag(self, tag: str) -> bool:
-        return any(c.tag == tag for c in self._commits())
-
     def tags(self) -> set[str]:
-        return {c.tag for c in self._commits() if c.tag is not None}
+        return {c.tag for c in self.commits() if c.tag is not None}
 
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """The latest committed version, or None before the first commit."""
-        head = self.latest()
-        if head is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(head.data)
-
-    def commit(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None, info: dict | None = None) -> Commit:
-        """Write ``df`` as the next version and make it current."""
-        head = self.latest()
-        version = 0 if head is None else head.version + 1
-        data = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
+    def new_data_path(self) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def write_data(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a fresh data folder (not yet visible) and return it."""
+        path = self.new_data_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(data)
-        record = self.spark.createDataFrame(
-            [(version, tag, data, json.dumps(info or {}))], _COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:08d}")
-        return Commit(version, tag, data, info or {})
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a local path (for local-mode helpers)."""
-    return path[len("file:"):] if path.startswith("file:") else path
+        writer.parquet(path)
+        return path
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    def commit(self, info: dict, tag: str | None = None) -> Commit:
+        """Make ``info`` the current version (the commit record is written last)."""
+        head = self.latest()
+        version = 0 if head is None else head.version + 1
+        record = self.spark.createDataFrame([(version, tag, json.dumps(info))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
+        commit = Commit(version, tag, info)
+        self._cache = (self._cache or []) + [commit]
+        return commit
+
+    def read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
+        """Read data folders written by this table.
+
+        Folders may be partitioned (``name=value`` subfolders); files are
+        found recursively and partition values are not inferred, so folders
+        from different commits combine freely.
+        """
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
