@@ -374,3 +374,51 @@ def stream_fuel_spend_by_truck_day(spark: SparkSession, source_dir: str, target:
 
     root = _target(spark, "stream_fuel_spend_by_truck_day", target)
     return stream.stream_fuel_spend_by_truck_day(spark, feeds.read_feed(spark, source_dir, "fuel_purchases"), root)
+
+
+# Sketches, samples, outliers and the route network ------------------------------------
+
+
+def approx_delay_percentiles_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans import approx
+
+    t = _tables(spark, source_dir)
+    return approx.approx_delay_percentiles_by_route(t.current_events, t.loads, t.routes)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans import approx
+
+    t = _tables(spark, source_dir)
+    return approx.approx_distinct_customers_by_month(t.current_events, t.loads)
+
+
+def approx_distinct_trucks_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans import approx
+
+    return approx.approx_distinct_trucks_by_region_month(_tables(spark, source_dir).fuel_purchases)
+
+
+def delivery_audit_sample(spark: SparkSession, source_dir: str, per_region: int = 25, seed: int = 7) -> DataFrame:
+    from fleetwise.plans import approx
+
+    t = _tables(spark, source_dir)
+    return approx.delivery_audit_sample(t.current_events, t.loads, t.routes, per_region, seed)
+
+
+def fuel_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans import approx
+
+    return approx.fuel_price_outliers(_tables(spark, source_dir).fuel)
+
+
+def route_network_shortest_miles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans import network
+
+    return network.route_network_shortest_miles(_tables(spark, source_dir).routes)
+
+
+def route_detour_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans import network
+
+    return network.route_detour_ratio(_tables(spark, source_dir).routes)
