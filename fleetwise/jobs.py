@@ -422,3 +422,31 @@ def route_detour_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     from fleetwise.plans import network
 
     return network.route_detour_ratio(_tables(spark, source_dir).routes)
+
+
+# Models -------------------------------------------------------------------------------
+
+
+def truck_usage_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
+    from fleetwise.plans import models
+
+    t = _tables(spark, source_dir)
+    return models.truck_usage_clusters(t.trucks, t.truck_metrics, k, seed)
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str, as_of: AsOf = None, seed: int = 42) -> DataFrame:
+    from fleetwise.plans import models
+
+    return models.late_delivery_classifier(_tables(spark, source_dir), as_of, seed)
+
+
+def maintenance_cost_forecast(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    from fleetwise.plans import models
+
+    return models.maintenance_cost_forecast(_tables(spark, source_dir), seed)
+
+
+def equipment_damage_risk_model(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    from fleetwise.plans import models
+
+    return models.equipment_damage_risk_model(_tables(spark, source_dir), seed)

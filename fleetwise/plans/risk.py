@@ -156,36 +156,31 @@ RISK_COLUMNS = (
 )
 
 
-def scored_deliveries(tables: FleetTables, as_of: str | datetime | None = None, rule: RiskRule = RULE) -> DataFrame:
-    """Delivery events that reach a trip, a load and a route, with exact risk columns.
-
-    Keeps ``total_exact`` (decimal) and the route id for downstream use.
-    """
+def _joined_deliveries(tables: FleetTables, as_of: str | datetime | None) -> DataFrame:
+    """Delivery events joined to trip, load, route and the driver and truck profiles."""
     events = deliveries(tables.current_events).select(
         "event_id", "load_id", "trip_id", "scheduled_datetime", "actual_datetime"
     )
     trips = tables.trips.select("trip_id", "driver_id", "truck_id")
     loads = tables.loads.select("load_id", "customer_id", "route_id")
     routes = tables.routes.select("route_id", "typical_distance_miles")
-    joined = (
+    return (
         events.join(trips, "trip_id")
         .join(loads, "load_id")
         .join(routes, "route_id")
         .join(driver_profiles(tables.drivers, tables.driver_metrics, tables.safety_incidents), "driver_id", "left")
         .join(truck_profiles(tables.trucks, tables.truck_metrics, as_of), "truck_id", "left")
     )
+
+
+def _with_scores(joined: DataFrame, rule: RiskRule) -> DataFrame:
     factors = risk_factors(rule)
     total = None
     for (name, expr), weight in zip(factors.items(), rule.weights):
         term = expr * dec(weight)
         total = term if total is None else total + term
     return joined.select(
-        "event_id",
-        "load_id",
-        "customer_id",
-        "route_id",
-        "scheduled_datetime",
-        "actual_datetime",
+        "*",
         F.when(F.col("actual_datetime") <= F.col("scheduled_datetime"), 1).otherwise(0).alias("on_time_flag"),
         F.col("load_id").alias("order_ID"),
         *[expr.cast("double").alias(name) for name, expr in factors.items()],
@@ -193,6 +188,20 @@ def scored_deliveries(tables: FleetTables, as_of: str | datetime | None = None,
     ).withColumn("total_risk_score", F.col("total_exact").cast("double"))
 
 
+def scored_deliveries_with_inputs(tables: FleetTables, as_of: str | datetime | None = None, rule: RiskRule = RULE) -> DataFrame:
+    """Scored deliveries keeping every input of the rule (for models and audits)."""
+    return _with_scores(_joined_deliveries(tables, as_of), rule)
+
+
+def scored_deliveries(tables: FleetTables, as_of: str | datetime | None = None, rule: RiskRule = RULE) -> DataFrame:
+    """Delivery events that reach a trip, a load and a route, with exact risk columns.
+
+    Keeps ``total_exact`` (decimal) and the route id for downstream use.
+    """
+    scored = scored_deliveries_with_inputs(tables, as_of, rule)
+    return scored.select(*[c for c in RISK_COLUMNS if c != "total_risk_score"], "route_id", "total_exact", "total_risk_score")
+
+
 def delivery_delay_risk_prediction(tables: FleetTables, as_of: str | datetime | None = None) -> DataFrame:
     """Five rule-based risks and their weighted total for every reachable delivery."""
     return scored_deliveries(tables, as_of).select(*RISK_COLUMNS)
