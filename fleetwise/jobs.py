@@ -450,3 +450,15 @@ def equipment_damage_risk_model(spark: SparkSession, source_dir: str, seed: int
     from fleetwise.plans import models
 
     return models.equipment_damage_risk_model(_tables(spark, source_dir), seed)
+
+
+# Further findings ------------------------------------------------------------------------
+
+
+def liability_by_type_and_fault(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.liability_by_type_and_fault(_tables(spark, source_dir).safety_incidents)
+
+
+def delay_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return insights.delay_cascade(t.current_events, t.trips)

@@ -229,3 +229,54 @@ def repair_cost_rollup(repairs: DataFrame, trucks: DataFrame) -> DataFrame:
         "repairs",
         F.col("cost").cast("double").alias("repair_cost"),
     )
+
+
+def liability_by_type_and_fault(incidents: DataFrame) -> DataFrame:
+    """Incident cost by incident type and driver fault, with each cell's share of all cost.
+
+    Separates mechanical and third-party liability (equipment damage, not at
+    fault) from driver-caused cost.
+    """
+    agg = incidents.groupBy(labels.incident_type(F.col("incident_type")).alias("incident_type"), "at_fault").agg(
+        F.count(F.lit(1)).alias("incident_count"), F.coalesce(F.sum("incident_cost"), dec(0)).alias("cost")
+    )
+    # At most five types times three fault values.
+    total = F.sum("cost").over(Window.partitionBy())
+    return agg.select(
+        "incident_type",
+        "at_fault",
+        "incident_count",
+        F.col("cost").cast("double").alias("total_cost"),
+        rounded_ratio(F.col("cost") * 100, total, 2).alias("cost_share_pct"),
+    )
+
+
+def delay_cascade(current: DataFrame, trips: DataFrame) -> DataFrame:
+    """Does a late delivery make the truck's next delivery that day late?
+
+    Completed deliveries of the same truck on the same scheduled day are
+    paired with the one before them; rows give, for a previous delivery on
+    time or late, how often the next one is late.  Windows are per truck and
+    day, so each holds one truck's deliveries of one day.
+    """
+    done = (
+        deliveries(current)
+        .filter(F.col("actual_datetime").isNotNull())
+        .join(trips.select("trip_id", "truck_id"), "trip_id")
+        .select(
+            "truck_id",
+            "event_id",
+            "scheduled_datetime",
+            F.to_date("scheduled_datetime").alias("day"),
+            (F.col("actual_datetime") > F.col("scheduled_datetime")).alias("late"),
+        )
+    )
+    w = Window.partitionBy("truck_id", "day").orderBy("scheduled_datetime", "event_id")
+    pairs = done.withColumn("previous_late", F.lag("late").over(w)).filter(F.col("previous_late").isNotNull())
+    agg = pairs.groupBy("previous_late").agg(F.count(F.lit(1)).alias("pairs"), F.count_if("late").alias("next_late"))
+    return agg.select(
+        "previous_late",
+        "pairs",
+        "next_late",
+        rounded_ratio(as_count(F.col("next_late")) * 100, as_count(F.col("pairs")), 2).alias("next_late_pct"),
+    )
