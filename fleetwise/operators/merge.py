@@ -25,8 +25,13 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class KeyedStore:
     """A stored table with one row per ``key``, in ``buckets`` hash buckets.
 
-    ``history`` optionally keeps an append-only log of distinct input rows
-    (distinct on ``history_key``), partitioned by ``history_partition``.
+    Rows are bucketed on ``bucket_by`` (default: the key), so all rows that a
+    change can affect sit in the buckets its values hash to.  ``history``
+    optionally keeps an append-only log of distinct input rows (distinct on
+    ``history_key``), partitioned by ``history_partition``; when
+    ``history_range`` names a column, a batch is checked only against history
+    rows within the batch's range of that column, which Parquet statistics
+    let the scan skip to.
     """
 
     def __init__(
@@ -39,6 +44,8 @@ class KeyedStore:
         history_schema: StructType | None = None,
         history_key: tuple[str, ...] | None = None,
         history_partition: tuple[str, Callable[[], Column]] | None = None,
+        history_range: str | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.table = StoredTable(spark, root)
@@ -48,9 +55,15 @@ class KeyedStore:
         self.history_schema = history_schema
         self.history_key = history_key
         self.history_partition = history_partition
+        self.history_range = history_range
+        self.bucket_by = bucket_by or key
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
+
+    def bucket_of(self, col: Column) -> Column:
+        """The bucket a value of ``bucket_by`` hashes to."""
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def _info(self) -> dict:
         head = self.table.latest()
@@ -60,6 +73,17 @@ class KeyedStore:
         """Current rows, one per key."""
         return self.table.read_paths(sorted(self._info()["buckets"].values()), self.schema)
 
+    def read_buckets(self, bucket_ids) -> DataFrame:
+        """Current rows of the given buckets only."""
+        stored = self._info()["buckets"]
+        return self.table.read_paths(sorted(stored[str(b)] for b in bucket_ids if str(b) in stored), self.schema)
+
+    def touched_buckets(self, rows: DataFrame, column: str | None = None) -> list[int]:
+        """Buckets that the values of ``column`` (default ``bucket_by``) in ``rows`` hash to."""
+        col = F.col(column or self.bucket_by)
+        # At most ``buckets`` small rows reach the driver.
+        return sorted(r[0] for r in rows.select(self.bucket_of(col).alias("b")).distinct().collect())
+
     def read_history(self) -> DataFrame:
         """All distinct input rows merged so far."""
         return self.table.read_paths(self._info()["history"], self.history_schema)
@@ -70,20 +94,36 @@ class KeyedStore:
     def has_tag(self, tag: str) -> bool:
         return tag in self.table.tags()
 
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """Rows of ``batch`` not merged before, distinct on the dedupe key.
+
+        With a history, the batch is compared with history rows in the
+        batch's ``history_range``; without one, with the stored rows of the
+        buckets the batch hashes to.  One small job finds that range or those
+        buckets.
+        """
+        seen_key = list(self.history_key) if self.history_key else [self.key]
+        incoming = batch.dropDuplicates(seen_key)
+        if self.history_key:
+            seen = self.read_history()
+            if self.history_range:
+                lo, hi = incoming.agg(F.min(self.history_range), F.max(self.history_range)).first()
+                if lo is None:
+                    return incoming
+                seen = seen.filter(F.col(self.history_range).between(lo, hi))
+        else:
+            seen = self.read_buckets(self.touched_buckets(incoming))
+        return incoming.join(seen.select(*seen_key), seen_key, "left_anti")
+
     def merge(self, batch: DataFrame, combine: Combine, tag: str | None = None, extra: dict | None = None) -> tuple[Commit | None, int]:
         """Merge the batch rows not seen before; returns the commit and their count.
 
-        Rows are new when their ``history_key`` (with a history) or ``key``
-        (without) is not stored yet.  ``combine(old_rows, new_rows)`` returns
-        the merged rows of the touched buckets.  ``(None, 0)`` when ``tag``
-        already committed.
+        ``combine(old_rows, new_rows)`` returns the merged rows of the touched
+        buckets.  ``(None, 0)`` when ``tag`` already committed.
         """
         if tag is not None and self.has_tag(tag):
             return None, 0
-        seen_key = list(self.history_key) if self.history_key else [self.key]
-        seen = self.read_history() if self.history_key else self.read()
-        fresh = batch.dropDuplicates(seen_key).join(seen.select(*seen_key), seen_key, "left_anti")
-        return self._apply(fresh, combine, tag, extra, keep_history=bool(self.history_key))
+        return self._apply(self.unseen(batch), combine, tag, extra, keep_history=bool(self.history_key))
 
     def upsert(self, rows: DataFrame, combine: Combine, tag: str | None = None, extra: dict | None = None) -> Commit | None:
         """Combine ``rows`` (changes keyed by ``key``) with the stored rows of their buckets."""

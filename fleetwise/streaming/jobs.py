@@ -75,9 +75,7 @@ def _tag(batch_id: int) -> str:
 
 def _new_messages(store: EventStore, batch: DataFrame) -> DataFrame:
     """Typed, valid messages of the batch not merged before (distinct event_id, recorded_at)."""
-    typed = with_event_types(batch).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
-    typed = typed.dropDuplicates(["event_id", "recorded_at"])
-    return typed.join(store.messages().select("event_id", "recorded_at"), ["event_id", "recorded_at"], "left_anti")
+    return store.unseen(batch)
 
 
 def _state_changes(store: EventStore, fresh: DataFrame) -> DataFrame:
@@ -86,8 +84,11 @@ def _state_changes(store: EventStore, fresh: DataFrame) -> DataFrame:
     Columns ``o_*`` (previous current version, null if none) and ``n_*``.
     """
     payload = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
+    fresh = fresh.cache()
     newest = fresh.groupBy("event_id").agg(F.max_by(payload, "recorded_at").alias("n"))
-    old = store.current().select("event_id", payload.alias("o")).join(newest.select("event_id"), "event_id", "left_semi")
+    # Only the buckets holding the batch's events are read.
+    stored = store.keyed.read_buckets(store.keyed.touched_buckets(fresh, "event_id"))
+    old = stored.select("event_id", payload.alias("o")).join(newest.select("event_id"), "event_id", "left_semi")
     joined = newest.join(old, "event_id", "left")
     return joined.filter(F.col("o").isNull() | (F.col("n.recorded_at") > F.col("o.recorded_at")))
 
@@ -273,51 +274,33 @@ def stream_late_delivery_alerts(spark: SparkSession, feed: DataFrame, root: str,
 
 # Open loads per customer ------------------------------------------------------------
 
-LOAD_STATE_SCHEMA = StructType(
-    [
-        StructField("load_id", LongType()),
-        StructField("picked_up", LongType()),
-        StructField("delivered", LongType()),
-        StructField("first_pickup", TimestampNTZType()),
-    ]
-)
-
 
 def stream_open_loads_by_customer(spark: SparkSession, feed: DataFrame, loads: DataFrame, root: str) -> DataFrame:
-    """Loads picked up but not delivered, per customer, from the latest event versions."""
-    run = StreamRun(root)
-    store = EventStore(spark, run.table("events"))
-    load_state = KeyedStore(spark, run.table("loads"), key="load_id", schema=LOAD_STATE_SCHEMA, buckets=16)
+    """Loads picked up but not delivered, per customer, from the latest event versions.
 
-    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new.select("load_id"), "load_id", "left_anti").unionByName(new.select(*LOAD_STATE_SCHEMA.fieldNames()))
+    The current event state is bucketed by load id, so a batch rewrites only
+    the buckets of the loads it touches, and each bucket holds every event of
+    its loads.
+    """
+    run = StreamRun(root)
+    store = EventStore(spark, run.table("events_by_load"), bucket_by="load_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if not load_state.has_tag(tag):
-            fresh = _new_messages(store, batch)
-            touched = fresh.select("load_id").distinct()
-            # Current versions of every event of the touched loads, after this batch.
-            current = store.current().select(*EVENT_COLUMNS).join(touched, "load_id", "left_semi")
-            candidates = current.unionByName(fresh)
-            payload = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
-            latest = candidates.groupBy("event_id").agg(F.max_by(payload, "recorded_at").alias("v")).select("v.*")
-            done = F.col("actual_datetime").isNotNull()
-            status = latest.groupBy("load_id").agg(
-                F.count_if((F.col("event_type") == "Pickup") & done).cast("long").alias("picked_up"),
-                F.count_if((F.col("event_type") == "Delivery") & done).cast("long").alias("delivered"),
-                F.min(F.when(F.col("event_type") == "Pickup", F.col("actual_datetime"))).alias("first_pickup"),
-            )
-            load_state.upsert(status, replace, tag)
-        store.merge_raw(batch, tag=tag)
+        store.merge_raw(batch, tag=_tag(batch_id))
 
     run_stream(feed, run, process)
-    return open_loads_by_customer(load_state.read(), loads)
+    return open_loads_by_customer(store.current(), loads)
 
 
-def open_loads_by_customer(load_state: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per customer: open loads and the earliest pickup among them."""
-    open_loads = load_state.filter((F.col("picked_up") > 0) & (F.col("delivered") == 0))
+def open_loads_by_customer(current: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per customer: loads with a completed pickup and no completed delivery, and the earliest pickup."""
+    done = F.col("actual_datetime").isNotNull()
+    per_load = current.groupBy("load_id").agg(
+        F.count_if((F.col("event_type") == "Pickup") & done).alias("picked_up"),
+        F.count_if((F.col("event_type") == "Delivery") & done).alias("delivered"),
+        F.min(F.when(F.col("event_type") == "Pickup", F.col("actual_datetime"))).alias("first_pickup"),
+    )
+    open_loads = per_load.filter((F.col("picked_up") > 0) & (F.col("delivered") == 0))
     return (
         open_loads.join(loads.select("load_id", "customer_id"), "load_id")
         .groupBy("customer_id")
@@ -360,9 +343,7 @@ def stream_fuel_spend_by_truck_day(spark: SparkSession, feed: DataFrame, root: s
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
         if not spend.has_tag(tag):
-            fresh = batch.select(*FUEL_COLUMNS).dropDuplicates(["purchase_id"]).join(
-                fuel.read().select("purchase_id"), "purchase_id", "left_anti"
-            )
+            fresh = fuel.keyed.unseen(batch.select(*FUEL_COLUMNS))
             day = F.to_date("purchase_time")
             per_day = fresh.groupBy("truck_id", day.alias("purchase_date")).agg(
                 F.count(F.lit(1)).alias("purchases"),
