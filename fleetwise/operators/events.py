@@ -65,15 +65,11 @@ def typed_events(raw: DataFrame) -> DataFrame:
 
     Messages equal in ``(event_id, recorded_at)`` are copies of one another,
     so de-duplicating on that pair is exact and cheaper than comparing whole
-    rows.  The feed is hash-partitioned on ``event_id`` once; the following
-    current-state aggregation reuses that partitioning without a second
-    shuffle.
+    rows.  The de-duplication is partially applied in every map task before
+    the shuffle, so an event resent many times never piles its copies into
+    one reducer.
     """
-    return (
-        typed_rows(raw)
-        .repartition("event_id")
-        .dropDuplicates(["event_id", "recorded_at"])
-    )
+    return typed_rows(raw).dropDuplicates(["event_id", "recorded_at"])
 
 
 def quarantined_events(raw: DataFrame) -> DataFrame:

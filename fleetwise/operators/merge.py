@@ -152,8 +152,9 @@ class KeyedStore:
             old_paths = [buckets[str(b)] for b in touched if str(b) in buckets]
             old = self.table.read_paths(old_paths, self.schema)
             merged = combine(old, rows).select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-            # One writer per bucket: a rewrite produces one file per touched bucket.
-            path = self.table.write_data(merged.repartition(BUCKET), [BUCKET])
+            # Range-partitioning on (bucket, key) keeps each bucket in a few
+            # contiguous tasks (few files) and splits a hot bucket by key.
+            path = self.table.write_data(merged.repartitionByRange(BUCKET, self.key), [BUCKET])
             for b in touched:
                 buckets[str(b)] = f"{path}/{BUCKET}={b}"
         fresh.unpersist()
@@ -165,3 +166,26 @@ class KeyedStore:
                 extras[name] = value
         commit = self.table.commit({"buckets": buckets, "history": history, "extra": extras}, tag)
         return commit, fresh_rows
+
+
+def compact(store: KeyedStore, tag: str | None = None) -> Commit | None:
+    """Rewrite a store's history into one data folder and its buckets into one version.
+
+    Streams and daily merges add one history folder per batch; compacting
+    bounds the number of folders a reader lists.  Contents are unchanged, and
+    the old folders stay in place for readers of earlier versions.
+    """
+    info = store._info()
+    if not info["buckets"] and not info["history"]:
+        return None
+    history = list(info["history"])
+    if len(history) > 1:
+        log, part_by = store.read_history(), None
+        if store.history_partition:
+            name, expr = store.history_partition
+            log, part_by = log.withColumn(name, expr()), [name]
+        history = [store.table.write_data(log, part_by)]
+    state = store.read().withColumn(BUCKET, store._bucket())
+    path = store.table.write_data(state.repartitionByRange(BUCKET, store.key), [BUCKET])
+    buckets = {b: f"{path}/{BUCKET}={b}" for b in info["buckets"]}
+    return store.table.commit({"buckets": buckets, "history": history, "extra": info.get("extra", {})}, tag)

@@ -165,3 +165,18 @@ def test_export_twice_keeps_one_copy(spark, sf0001, scratch):
     first = jobs.export_delivery_master(spark, sf0001, target=scratch)
     second = jobs.export_delivery_master(spark, sf0001, target=scratch)
     assert second.count() == first.count() == jobs.master_dataset_per_delivery(spark, sf0001).count()
+
+
+def test_compaction_keeps_contents(spark, sf0001, scratch):
+    from fleetwise.operators.merge import compact
+
+    raw = FleetTables(spark, sf0001).delivery_events
+    store = EventStore(spark, scratch, buckets=4)
+    parts = raw.withColumn("_p", F.pmod(F.xxhash64("event_id"), F.lit(2)))
+    for p in (0, 1):
+        store.merge_raw(parts.filter(F.col("_p") == p).drop("_p"), tag=f"p{p}")
+    before_state, before_log = rows(store.current()), rows(store.messages())
+    compact(store.keyed)
+    assert len(store.keyed._info()["history"]) == 1
+    assert same_rows(rows(store.current()), before_state) is None
+    assert same_rows(rows(store.messages()), before_log) is None
