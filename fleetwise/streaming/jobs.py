@@ -96,16 +96,20 @@ def _state_changes(store: EventStore, fresh: DataFrame) -> DataFrame:
 # Current-state ingest ------------------------------------------------------------
 
 
-def stream_delivery_events(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+def stream_delivery_events(spark: SparkSession, feed: DataFrame, root: str, compact_after: int = 64) -> DataFrame:
     """Ingest the tracking feed into the current-state event table; return it.
 
     Quarantined messages go to the store's quarantine folders, batch by batch.
+    Once ``compact_after`` batches have added history folders, the store is
+    compacted inside the batch that reached the limit, so a long-running
+    stream keeps a bounded number of folders.
     """
     run = StreamRun(root)
     store = EventStore(spark, run.table("events"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store.merge_raw(batch, tag=_tag(batch_id))
+        store.compact_if_needed(compact_after)
 
     run_stream(feed, run, process)
     return store.current()

@@ -114,6 +114,20 @@ def test_stream_resumes_after_stop(spark, odd_dir, scratch):
     assert same_rows(rows(result), rows(expected)) is None
 
 
+def test_stream_compacts_history_and_keeps_contents(spark, odd_dir, scratch):
+    pieces = _landing(spark, odd_dir, scratch, "delivery_events", 4)
+    landing = f"{scratch}/inbox"
+    root = f"{scratch}/stream"
+    for p in pieces:
+        _move_in(p, landing)
+    feed = stream_feeds.read_feed_folder(spark, landing, "delivery_events")
+    result = stream_jobs.stream_delivery_events(spark, feed, root, compact_after=2)
+    store = EventStore(spark, f"{root}/events")
+    assert len(store.keyed._info()["history"]) < 2
+    expected = jobs.upsert_delivery_events(spark, odd_dir)
+    assert same_rows(rows(result), rows(expected)) is None
+
+
 def test_hourly_stream_matches_batch_across_restarts(spark, odd_dir, scratch):
     pieces = _landing(spark, odd_dir, scratch, "delivery_events", 3)
     landing = f"{scratch}/inbox"
