@@ -132,6 +132,20 @@ class KeyedStore:
         commit, _ = self._apply(rows, combine, tag, extra, keep_history=False)
         return commit
 
+    def _write_history(self, rows: DataFrame) -> str:
+        """Append ``rows`` to the history as one new data folder; return its path.
+
+        With a history partition, rows are range-partitioned on (partition,
+        history key) first, so each task writes one or two partition folders
+        instead of one file per partition it happens to hold, and a hot
+        partition is split across tasks by key.
+        """
+        if not self.history_partition:
+            return self.table.write_data(rows)
+        name, expr = self.history_partition
+        log = rows.withColumn(name, expr()).repartitionByRange(name, *(self.history_key or (self.key,)))
+        return self.table.write_data(log, [name])
+
     def _apply(self, fresh: DataFrame, combine: Combine, tag, extra, keep_history: bool) -> tuple[Commit, int]:
         info = self._info()
         fresh = fresh.withColumn(BUCKET, self._bucket()).cache()
@@ -144,11 +158,7 @@ class KeyedStore:
         if touched:
             rows = fresh.drop(BUCKET)
             if keep_history:
-                log, part_by = rows, None
-                if self.history_partition:
-                    name, expr = self.history_partition
-                    log, part_by = rows.withColumn(name, expr()), [name]
-                history.append(self.table.write_data(log, part_by))
+                history.append(self._write_history(rows))
             old_paths = [buckets[str(b)] for b in touched if str(b) in buckets]
             old = self.table.read_paths(old_paths, self.schema)
             merged = combine(old, rows).select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
@@ -180,11 +190,7 @@ def compact(store: KeyedStore, tag: str | None = None) -> Commit | None:
         return None
     history = list(info["history"])
     if len(history) > 1:
-        log, part_by = store.read_history(), None
-        if store.history_partition:
-            name, expr = store.history_partition
-            log, part_by = log.withColumn(name, expr()), [name]
-        history = [store.table.write_data(log, part_by)]
+        history = [store._write_history(store.read_history())]
     state = store.read().withColumn(BUCKET, store._bucket())
     path = store.table.write_data(state.repartitionByRange(BUCKET, store.key), [BUCKET])
     buckets = {b: f"{path}/{BUCKET}={b}" for b in info["buckets"]}
