@@ -154,7 +154,9 @@ def export_delivery_master(tables: FleetTables, root: str, as_of: str | datetime
 
     master = master_dataset_per_delivery(tables, as_of)
     table = StoredTable(tables.spark, root)
-    path = table.write_data(master.repartition("activity_year"), ["activity_year"])
+    # Range-partitioning on (year, event) gives each task one or two year
+    # folders while splitting every year across many tasks.
+    path = table.write_data(master.repartitionByRange("activity_year", "event_id"), ["activity_year"])
     table.commit({"path": path})
     return read_export(tables.spark, root, master.schema)
 
