@@ -462,3 +462,7 @@ def liability_by_type_and_fault(spark: SparkSession, source_dir: str) -> DataFra
 def delay_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return insights.delay_cascade(t.current_events, t.trips)
+
+
+def driver_hours_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.driver_hours_compliance(_tables(spark, source_dir).trips)

@@ -280,3 +280,52 @@ def delay_cascade(current: DataFrame, trips: DataFrame) -> DataFrame:
         "next_late",
         rounded_ratio(as_count(F.col("next_late")) * 100, as_count(F.col("pairs")), 2).alias("next_late_pct"),
     )
+
+
+# Hours-of-service limits on duty time: at most 60 on-duty hours in any 7
+# consecutive days and at most 70 in any 8 (US federal property-carrier rule).
+ON_DUTY_LIMIT_7_DAYS = 60
+ON_DUTY_LIMIT_8_DAYS = 70
+
+
+def driver_hours_compliance(trips: DataFrame) -> DataFrame:
+    """Per driver and dispatch day: hours on duty and driving, with rolling 7- and 8-day totals.
+
+    Trips carry a dispatch date but no start time, so each trip's hours are
+    counted on its dispatch day; the rolling totals (the days ending on that
+    day) are what the weekly limits bound.  Driving hours are trip duration
+    less idle time.  Trips without a driver cannot be attributed and are left
+    out; trips without a duration count in ``trips`` and
+    ``trips_without_hours`` but add no hours.  Trips are first summed per
+    driver and day (partial aggregation), so each driver's window holds at
+    most one row per calendar day however many trips the driver has.
+    """
+    duration, idle = F.col("actual_duration_hours"), F.col("idle_time_hours")
+    driving = duration - F.least(F.coalesce(idle, dec(0)), duration)
+    days = (
+        trips.filter(F.col("driver_id").isNotNull())
+        .groupBy("driver_id", "dispatch_date")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(duration.isNull()).alias("trips_without_hours"),
+            F.coalesce(F.sum(duration), dec(0)).alias("on_duty"),
+            F.coalesce(F.sum(driving), dec(0)).alias("driving"),
+        )
+        .withColumn("_day", F.unix_date("dispatch_date"))
+    )
+    by_driver = Window.partitionBy("driver_id").orderBy("_day")
+    on_duty_7 = F.sum("on_duty").over(by_driver.rangeBetween(-6, 0))
+    on_duty_8 = F.sum("on_duty").over(by_driver.rangeBetween(-7, 0))
+    rolled = days.select("*", on_duty_7.alias("on_duty_7"), on_duty_8.alias("on_duty_8"))
+    return rolled.select(
+        "driver_id",
+        "dispatch_date",
+        "trips",
+        "trips_without_hours",
+        F.col("on_duty").cast("double").alias("on_duty_hours"),
+        F.col("driving").cast("double").alias("driving_hours"),
+        F.col("on_duty_7").cast("double").alias("on_duty_7_day_hours"),
+        F.col("on_duty_8").cast("double").alias("on_duty_8_day_hours"),
+        (F.col("on_duty_7") > ON_DUTY_LIMIT_7_DAYS).alias("over_7_day_limit"),
+        (F.col("on_duty_8") > ON_DUTY_LIMIT_8_DAYS).alias("over_8_day_limit"),
+    )

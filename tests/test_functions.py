@@ -151,3 +151,29 @@ def test_empty_tables_give_one_kpi_row(spark):
     (row,) = kpis.kpi_dashboard(tables).collect()
     assert row.monthly_safety_incidents == 0
     assert all(v is None for k, v in row.asDict().items() if k != "monthly_safety_incidents")
+
+
+def test_driver_hours_compliance_cases(spark):
+    from fleetwise.plans import insights
+
+    day = dt.date
+    rows = [
+        (1, 9, 1, day(2024, 1, 1), D("500"), D("30.00"), D("2.00"), None, None),
+        (2, 9, 1, day(2024, 1, 1), D("400"), D("20.00"), None, None, None),
+        (3, 9, 1, day(2024, 1, 5), D("300"), D("15.00"), D("20.00"), None, None),  # idle above duration
+        (4, 9, 1, day(2024, 1, 8), D("200"), D("10.00"), D("1.00"), None, None),
+        (5, 9, 1, day(2024, 1, 8), D("100"), None, None, None, None),  # no duration
+        (6, 9, None, day(2024, 1, 1), D("900"), D("100.00"), D("0.00"), None, None),  # no driver
+        (7, 9, 2, day(2024, 1, 1), D("900"), D("60.00"), D("0.00"), None, None),  # exactly at the limit
+    ]
+    trips = spark.createDataFrame(rows, schemas.TRIPS)
+    got = {
+        (r.driver_id, r.dispatch_date): tuple(r)[2:]
+        for r in insights.driver_hours_compliance(trips).collect()
+    }
+    assert got == {
+        (1, day(2024, 1, 1)): (2, 0, 50.0, 48.0, 50.0, 50.0, False, False),
+        (1, day(2024, 1, 5)): (1, 0, 15.0, 0.0, 65.0, 65.0, True, False),
+        (1, day(2024, 1, 8)): (2, 1, 10.0, 9.0, 25.0, 75.0, False, True),
+        (2, day(2024, 1, 1)): (1, 0, 60.0, 60.0, 60.0, 60.0, False, False),
+    }
