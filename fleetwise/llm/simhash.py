@@ -27,7 +27,7 @@ from fleetwise.sources.store import checkpointed
 BITS = 64
 SEED = 42
 # Fingerprints whose variants one task spells out at once (about 2,000 each).
-FINGERPRINTS_PER_TASK = 4_000
+FINGERPRINTS_PER_TASK = 2_000
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -85,7 +85,7 @@ def local_links(prints: np.ndarray, bucket: int, lead: int, radius: int, share:
     variants, owners = [], []
     for flips in range(radius + 1):
         # Fingerprints with so many leading bits to flip have the rest of the radius left.
-        own = np.flatnonzero(apart == radius - flips)
+        own = np.flatnonzero(apart == radius - flips).astype(np.int32)
         for mask in masks(BITS - lead, flips) if len(own) else ():
             found = base[own] ^ np.uint64(mask)
             who = own

@@ -17,8 +17,9 @@ END_ID = 1
 WORD_FILE = "word_bpe_49k.json"
 # The vocabulary always parts letters from these marks at a word's end.
 MARKS = b".,!?;:#*$%&"
-# Words kept per worker; when they are more, the worker starts anew.
-KEPT_WORDS = 700_000
+LATIN_END = "\u0250"
+# Words kept per worker (about 200 bytes each); when they are more, it starts anew.
+KEPT_WORDS = 500_000
 # Longer words are rare and seldom repeat, so they are not kept.
 KEPT_LENGTH = 64
 
@@ -28,6 +29,18 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
 
 
+class Shown(dict):
+    """Letter -> the characters that stand for its bytes in the vocabulary."""
+
+    def __init__(self, split):
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = self.split(letter)[0][0]
+        return self[letter]
+
+
 class WordIds(dict):
     """UTF-8 word -> its ids as little-endian unsigned 32-bit integers."""
 
@@ -35,7 +48,10 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode = tokenizer.encode
+        self.merge = tokenizer.model.tokenize
+        self.shown = Shown(tokenizer.pre_tokenizer.pre_tokenize_str)
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.look_up(word)
@@ -48,14 +64,16 @@ class WordIds(dict):
     def look_up(self, word: bytes) -> bytes:
         """Ids of a word not met before, from its letters' ids where those are known."""
         letters = word.rstrip(MARKS)
-        if letters.isalpha():
-            # ASCII letters: the vocabulary lower-cases them.
-            known = letters.lower()
-        else:
-            known = letters if letters.decode("utf-8", "replace").isalpha() else b""
-        if known and known != word:
-            marks = word[len(letters) :]
-            return self[known] + self[marks] if marks else self[known]
+        text = letters.decode("utf-8", "replace")
+        # Of composed Latin letters, all that the vocabulary does before merging is
+        # to lower-case them; merging alone takes a third of the time.
+        lower = text.lower()
+        if text.isalpha() and max(text) < LATIN_END and len(lower) == len(text):
+            known = lower.encode()
+            if known != word:
+                marks = word[len(letters) :]
+                return self[known] + self[marks] if marks else self[known]
+            return array("I", [t.id for t in self.merge("".join(map(self.shown.__getitem__, text)))]).tobytes()
         found = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return array("I", found).tobytes()
 

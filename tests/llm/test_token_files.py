@@ -48,7 +48,7 @@ def test_files_have_page_indexes_and_the_asked_encoding(spark, scratch, sf0001):
 def test_words_have_the_ids_of_whole_texts(sf0001):
     texts = pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()
     ids_of = tokens.WordIds(tokens.tokenizer_file())
-    for text in [*texts, "I'LL x<|endoftext|>y", "a\x1c\x85z", "ΣΑΣ.", "가 ᆨ e ̀", "!!??", "word***", "x" * 10_000]:
+    for text in [*texts, "I'LL x<|endoftext|>y", "a\x1c\x85z", "ΣΑΣ.", "가 ᆨ e ̀", *(f"{chr(c)}a{chr(c)} {chr(c)}." for c in range(33, 0x260)), "!!??", "word***", "x" * 10_000]:
         assert np.frombuffer(ids_of.document(text.encode()), "<u4").tolist() == encoded(text)
 
 
