@@ -28,6 +28,14 @@ def as_count(col: Column) -> Column:
     return col.cast(COUNT_TYPE)
 
 
+def whole_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` without its remainder, as an exact decimal of any size.
+
+    (SQL's ``div`` returns a 64-bit integer and wraps beyond it.)
+    """
+    return ((num - num % den) / den).cast("decimal(38,0)")
+
+
 def rounded_ratio(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals.
 
@@ -40,9 +48,7 @@ def rounded_ratio(num: Column, den: Column, places: int) -> Column:
     n = num
     abs_n = F.abs(n)
     abs_d = F.abs(den)
-    q = F.call_function(
-        "div", abs_n * dec(2 * scale) + abs_d, abs_d * dec(2)
-    )
+    q = whole_quotient(abs_n * dec(2 * scale) + abs_d, abs_d * dec(2))
     negative = (n < 0) != (den < 0)
     signed = F.when(negative, -q).otherwise(q)
     return F.when(den != 0, signed.cast("double") / F.lit(float(scale)))
@@ -68,7 +74,7 @@ def rounded_decimal(num: Column, den: Column, places: int) -> Column:
     scale = 10**places
     abs_n = F.abs(num)
     abs_d = F.abs(den)
-    q = F.call_function("div", abs_n * dec(2 * scale) + abs_d, abs_d * dec(2))
+    q = whole_quotient(abs_n * dec(2 * scale) + abs_d, abs_d * dec(2))
     negative = (num < 0) != (den < 0)
     signed = F.when(negative, -q).otherwise(q).cast("decimal(38,0)")
     step = dec("1") if places == 0 else dec("0." + "0" * (places - 1) + "1")

@@ -40,9 +40,18 @@ def as_of_literal(as_of: str | datetime | None) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Signed seconds from start to end, to the microsecond.
+
+    The times have no zone and are subtracted as they stand, so a session in a
+    zone with summer time gives the same result.
+    """
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Signed whole minutes from start to end, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return F.call_function("div", seconds_between(start, end), F.lit(60))
 
 
 def report_month(ts: Column) -> Column:

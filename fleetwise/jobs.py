@@ -266,25 +266,26 @@ def ingest_delivery_events(spark: SparkSession, source_dir: str, target: str | N
     from fleetwise.plans.feeds import EventStore
 
     store = EventStore(spark, _target(spark, "ingest_delivery_events", target))
-    store.merge_raw(_tables(spark, source_dir).delivery_events, tag=f"ingest:{source_dir}")
+    store.merge_raw(_tables(spark, source_dir).delivery_events)
     return store.messages()
 
 
 def upsert_delivery_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the feed, one arrival year per batch, into the current-state table and return it."""
-    from fleetwise.plans.feeds import EventStore, merge_feed_in_batches
+    """Merge the feed's new messages into the stored ones and return the current state."""
+    from fleetwise.plans.feeds import EventStore
 
     store = EventStore(spark, _target(spark, "upsert_delivery_events", target))
-    merge_feed_in_batches(store, _tables(spark, source_dir).delivery_events, unit="year")
+    store.merge_raw(_tables(spark, source_dir).delivery_events)
     return store.current()
 
 
 def ingest_safety_incidents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Type the raw incident table, quarantine bad dates and return the typed incidents."""
-    from fleetwise.plans.feeds import ingest_safety_incidents as ingest
+    """Type the raw incident table, quarantine bad dates and return all typed incidents."""
+    from fleetwise.plans.feeds import IncidentStore
 
-    root = _target(spark, "ingest_safety_incidents", target)
-    return ingest(spark, _tables(spark, source_dir).safety_incidents, root, tag=f"ingest:{source_dir}")
+    store = IncidentStore(spark, _target(spark, "ingest_safety_incidents", target))
+    store.merge(_tables(spark, source_dir).safety_incidents)
+    return store.read()
 
 
 def dedupe_fuel_purchases(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -292,7 +293,7 @@ def dedupe_fuel_purchases(spark: SparkSession, source_dir: str, target: str | No
     from fleetwise.plans.feeds import FuelStore
 
     store = FuelStore(spark, _target(spark, "dedupe_fuel_purchases", target))
-    store.merge(_tables(spark, source_dir).fuel_purchases, tag=f"load:{source_dir}")
+    store.merge(_tables(spark, source_dir).fuel_purchases)
     return store.read()
 
 

@@ -85,6 +85,12 @@ def quarantined_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_events(typed: DataFrame) -> DataFrame:
+    """Latest version of each event_id, in one shuffle; ``typed`` may hold resends."""
+    payload = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
+    return typed.groupBy("event_id").agg(F.max_by(payload, "recorded_at").alias("v")).select("event_id", "v.*")
+
+
 def current_events(typed: DataFrame) -> DataFrame:
     """Latest version of each event_id plus ``version_count``.
 
@@ -111,21 +117,3 @@ def deliveries(current: DataFrame) -> DataFrame:
 def flagged_true(col: str = "on_time_flag"):
     """1 for events flagged on time, else 0 (a null flag counts as late)."""
     return F.when(F.col(col) == "True", 1).otherwise(0)
-
-
-def combine_latest(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge stored current rows with unseen messages of the same events.
-
-    The stored row carries the number of versions seen so far; every unseen
-    message adds one.  The latest ``recorded_at`` wins, so a message older
-    than the stored version never replaces it.
-    """
-    payload = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
-    rows = old.select(*EVENT_COLUMNS, "version_count").unionByName(
-        new.select(*EVENT_COLUMNS, F.lit(1).cast("long").alias("version_count"))
-    )
-    return (
-        rows.groupBy("event_id")
-        .agg(F.max_by(payload, "recorded_at").alias("v"), F.sum("version_count").alias("version_count"))
-        .select("event_id", *[F.col(f"v.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"], "version_count")
-    )

@@ -11,6 +11,7 @@ the original view comes last, after the large shuffles.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetwise.functions import labels, times
 from fleetwise.operators.events import deliveries
 from fleetwise.plans import finance, fleet, risk
+from fleetwise.sources.store import move_folder
 from fleetwise.sources.tables import FleetTables
 
 TRIP_MEASURES = (
@@ -144,26 +146,18 @@ def pivot_report(tables: FleetTables, as_of: str | datetime | None = None) -> Da
 
 
 def export_delivery_master(tables: FleetTables, root: str, as_of: str | datetime | None = None) -> DataFrame:
-    """Write the per-delivery master dataset partitioned by activity year and return it read back.
+    """Write the per-delivery master dataset to ``<root>/current``, parted by activity year; return it read back.
 
-    Each export goes to a fresh folder and becomes current only when its
-    commit record is written, so a reader sees the previous export or the
-    new one, never a mix, and exporting twice leaves one copy.
+    The export is written aside and moved into place as a whole, so ``current``
+    always holds one complete export.  The one before it is kept as
+    ``<root>/replaced-<id>``.
     """
-    from fleetwise.sources.store import StoredTable
-
     master = master_dataset_per_delivery(tables, as_of)
-    table = StoredTable(tables.spark, root)
+    run = uuid.uuid4().hex
+    new, current = f"{root.rstrip('/')}/_new-{run}", f"{root.rstrip('/')}/current"
     # Range-partitioning on (year, event) gives each task one or two year
     # folders while splitting every year across many tasks.
-    path = table.write_data(master.repartitionByRange("activity_year", "event_id"), ["activity_year"])
-    table.commit({"path": path})
-    return read_export(tables.spark, root, master.schema)
-
-
-def read_export(spark, root: str, schema) -> DataFrame:
-    """The current export under ``root``."""
-    from fleetwise.sources.store import StoredTable
-
-    head = StoredTable(spark, root).latest()
-    return spark.read.schema(schema).parquet(head.info["path"]).select(*schema.fieldNames())
+    master.repartitionByRange("activity_year", "event_id").write.partitionBy("activity_year").parquet(new)
+    move_folder(tables.spark, current, f"{root.rstrip('/')}/replaced-{run}")
+    move_folder(tables.spark, new, current)
+    return tables.spark.read.schema(master.schema).parquet(current).select(*master.columns)

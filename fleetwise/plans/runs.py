@@ -1,21 +1,22 @@
 """One run of every report of the analysis for an as_of, resumable.
 
-Each report is written to its own stored table; its completion for an
-as_of is the commit tagged with that as_of.  A restarted run skips reports
-already committed for the same as_of and writes the rest, so the final set
-of outputs equals that of an uninterrupted run.
+Each report is written to a folder of its own and then listed as done for the
+as_of.  A restarted run skips reports that are done for the same as_of and
+writes the rest, so the final set of outputs equals that of an uninterrupted run.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetwise.functions.times import DEFAULT_AS_OF
 from fleetwise.plans import finance, fleet, kpis, reporting, risk, service
-from fleetwise.sources.store import StoredTable, checkpointed
+from fleetwise.sources.store import checkpointed, read_written
 from fleetwise.sources.tables import FleetTables
 
 
@@ -38,6 +39,7 @@ def _reports(t: FleetTables, as_of):
 REPORT_NAMES = tuple(_reports(None, None))
 
 RUN_SCHEMA = StructType([StructField("report_name", StringType()), StructField("row_count", LongType())])
+DONE_SCHEMA = StructType([*RUN_SCHEMA.fields, StructField("as_of", StringType()), StructField("path", StringType())])
 
 
 def run_fleet_reports(
@@ -46,26 +48,22 @@ def run_fleet_reports(
     as_of: str | datetime | None = None,
     only: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Write every report under ``<root>/<report>`` for ``as_of``; return rows written per report.
+    """Write every report to a folder under ``<root>/<report>`` for ``as_of``; return rows written per report.
 
-    ``only`` limits this invocation to some reports (a partial run that a
-    later call completes).
+    ``<root>/done`` lists finished reports with their folders; a later run for the
+    same ``as_of`` writes only the others.  ``only`` limits this run to some reports.
     """
-    spark = tables.spark
-    key = str(as_of or DEFAULT_AS_OF)
-    # The current tracking state feeds most reports: materialize it once.
-    tables.__dict__["current_events"] = checkpointed(tables.current_events)
-    counts = []
-    for name, build in _reports(tables, as_of).items():
-        table = StoredTable(spark, f"{root.rstrip('/')}/{name}")
-        done = [c for c in table.commits() if c.tag == key]
-        if done:
-            counts.append((name, int(done[-1].info["row_count"])))
-            continue
-        if only is not None and name not in only:
-            continue
-        path = table.write_data(build())
-        rows = spark.read.parquet(path).count()
-        table.commit({"path": path, "row_count": rows}, tag=key)
-        counts.append((name, rows))
-    return spark.createDataFrame(counts, RUN_SCHEMA)
+    spark, root, key = tables.spark, root.rstrip("/"), str(as_of or DEFAULT_AS_OF)
+    done = read_written(spark, f"{root}/done", DONE_SCHEMA, "json").where(F.col("as_of") == key)
+    counts = {r.report_name: r.row_count for r in done.collect()}  # at most one row per report
+    wanted = [n for n in REPORT_NAMES if n not in counts and (only is None or n in only)]
+    if wanted:
+        # The current tracking state feeds most reports: materialize it once.
+        tables.__dict__["current_events"] = checkpointed(tables.current_events)
+    reports = _reports(tables, as_of)
+    for name in wanted:
+        path = f"{root}/{name}/{uuid.uuid4().hex}"
+        reports[name]().write.parquet(path)
+        counts[name] = spark.read.parquet(path).count()
+        spark.createDataFrame([(name, counts[name], key, path)], DONE_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/done")
+    return spark.createDataFrame([(n, counts[n]) for n in REPORT_NAMES if n in counts], RUN_SCHEMA)

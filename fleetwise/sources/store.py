@@ -1,24 +1,22 @@
 """Stored tables in the shared work folder.
 
-Jobs that keep state between runs (current-state merges, exports, report
-runs) write under the folder the cluster names in ``spark.checkpoint.dir``
-unless given another location.  A stored table is a folder of immutable
-data folders plus commit records; a version becomes visible only when its
-commit record is written, so readers never see a half-written table, and a
-commit's ``tag`` (a batch id, a run key) tells a re-run what already took
-effect.  Data and commit records are both written by Spark, so the layout
-works on any Hadoop-compatible file system.
+Jobs that keep state between runs (merges, streams, exports, report runs)
+write under the folder the cluster names in ``spark.checkpoint.dir`` unless
+given another location.  All files are written by Spark, so the layout works
+on any Hadoop-compatible file system.
 """
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,8 +46,6 @@ def work_location(spark: SparkSession, name: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame of ``schema`` planned in the JVM (no Python rows)."""
-    from pyspark.sql import functions as F
-
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -59,90 +55,54 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("version", LongType()),
-        StructField("tag", StringType()),
-        StructField("info", StringType()),
-    ]
-)
+def read_written(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """All rows written under ``path`` and its subfolders; none if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_frame(spark, schema)
 
 
-@dataclass(frozen=True)
-class Commit:
-    version: int
-    tag: str | None
-    info: dict = field(default_factory=dict)
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on whichever file system holds it; nothing happens if there is none."""
+    context = spark.sparkContext
+    old, new = (context._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    files = old.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(old) and not files.rename(old, new):
+        raise OSError(f"{source} cannot be moved to {target}")
 
 
-class StoredTable:
-    """A versioned table rooted at ``root``.
+class GrowingTable:
+    """A stored table that only grows and holds each ``key`` once.
 
-    ``<root>/data/<id>`` holds immutable data folders; ``<root>/_commits/<v>``
-    holds one JSON record per version.  A record's ``info`` names the data
-    folders that make up that version, so a new version can reuse folders of
-    the previous one and rewrite only what changed.
+    A merge appends the rows whose key is new, in a folder of its own, and
+    rewrites nothing.  Only stored rows within the batch's range of ``span`` are
+    compared, which Parquet statistics let the scan skip to.  Rows count by
+    their key, not by the batch they came in, so merging a batch again (whole,
+    in other parts, or after a stop half-way) adds just what is missing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._cache: list[Commit] | None = None
-
-    def commits(self) -> list[Commit]:
-        if self._cache is None:
-            try:
-                rows = (
-                    self.spark.read.schema(_COMMIT_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/_commits")
-                    .collect()
-                )
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
-            self._cache = sorted(
-                (Commit(r.version, r.tag, json.loads(r.info or "{}")) for r in rows), key=lambda c: c.version
-            )
-        return self._cache
-
-    def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
-
-    def tags(self) -> set[str]:
-        return {c.tag for c in self.commits() if c.tag is not None}
-
-    def new_data_path(self) -> str:
-        return f"{self.root}/data/{uuid.uuid4().hex}"
-
-    def write_data(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` to a fresh data folder (not yet visible) and return it."""
-        path = self.new_data_path()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def commit(self, info: dict, tag: str | None = None) -> Commit:
-        """Make ``info`` the current version (the commit record is written last)."""
-        head = self.latest()
-        version = 0 if head is None else head.version + 1
-        record = self.spark.createDataFrame([(version, tag, json.dumps(info))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:010d}")
-        commit = Commit(version, tag, info)
-        self._cache = (self._cache or []) + [commit]
-        return commit
-
-    def read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
-        """Read data folders written by this table.
-
-        Folders may be partitioned (``name=value`` subfolders); files are
-        found recursively and partition values are not inferred, so folders
-        from different commits combine freely.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], span: str):
+        self.spark, self.path, self.schema, self.key, self.span = spark, path, schema, key, span
+
+    def read(self) -> DataFrame:
+        return read_written(self.spark, self.path, self.schema)
+
+    def merge(self, rows: DataFrame, partition: dict[str, Column] | None = None) -> int:
+        """Append the new rows and return their number.
+
+        ``partition`` names the subfolders that rows are parted into.
         """
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+        low, high = rows.agg(F.min(self.span), F.max(self.span)).first()
+        stored = self.read().where(F.col(self.span).between(F.lit(low), F.lit(high)) | F.col(self.span).isNull())
+        stored = stored.select(*[F.col(k).alias(f"stored_{k}") for k in self.key])
+        known = reduce(and_, (F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in self.key))
+        new = rows.select(*self.schema.fieldNames()).dropDuplicates(list(self.key)).join(stored, known, "left_anti")
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        if partition:
+            # Ranges of (partition, key) give each task few subfolders and split a large one.
+            new = new.withColumns(partition).repartitionByRange(*partition, *self.key)
+        new.write.parquet(folder, partitionBy=list(partition or ()))
+        return read_written(self.spark, folder, self.schema).count()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetwise.sources.schemas import SCHEMAS
 
@@ -20,6 +22,17 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def typed_table(df: DataFrame, name: str) -> DataFrame:
+    """Columns of table ``name`` with their declared types; a value that does not fit is null."""
+    columns = []
+    for field in SCHEMAS[name].fields:
+        value = F.col(field.name)
+        if isinstance(df.schema[field.name].dataType, StringType) and not isinstance(field.dataType, StringType):
+            value = F.trim(value)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return df.select(*columns)
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema.
 
@@ -27,15 +40,14 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     another Spark file format rooted the same way (``<location>/<name>.<fmt>``),
     or ``table`` for a catalog table ``<location>.<name>``.
     """
-    schema = SCHEMAS[name]
     if fmt == "table":
         df = spark.table(f"{location}.{name}")
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return typed_table(df, name)
     path = f"{location.rstrip('/')}/{name}.{fmt}"
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.format(fmt).load(path)
+        text = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+        return typed_table(text, name)
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
 
 
 class FleetTables:
@@ -108,9 +120,9 @@ class FleetTables:
     @cached_property
     def current_events(self) -> DataFrame:
         """Latest typed version of every tracking event (see ``operators.events``)."""
-        from fleetwise.operators.events import current_events, typed_events
+        from fleetwise.operators.events import latest_events, typed_rows
 
-        return current_events(typed_events(self.delivery_events))
+        return latest_events(typed_rows(self.delivery_events))
 
     @cached_property
     def fuel(self) -> DataFrame:

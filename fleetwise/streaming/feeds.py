@@ -20,16 +20,16 @@ def _is_local_file(path: str) -> bool:
     return "://" not in local and os.path.isfile(local)
 
 
-def read_feed(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, location: str, name: str, files_per_batch: int = 100) -> DataFrame:
     """Stream table ``name`` under ``location`` with its declared schema."""
     path = table_path(location, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if _is_local_file(path):
         folder, file_name = os.path.split(path)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
 
-def read_feed_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int = 100) -> DataFrame:
     """Stream every file of a landing folder holding rows of table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

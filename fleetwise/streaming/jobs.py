@@ -1,67 +1,32 @@
-"""Streaming jobs: feed -> foreachBatch -> stored tables.
-
-Every job follows one pattern.  Spark's checkpoint records which input
-files each micro-batch consumed; the batch function merges the batch into
-stored tables with commits tagged by the batch id, so a batch that Spark
-re-executes after a stop or failure has no further effect (exactly-once
-effect on the targets).  Derived tables are committed before the tables
-whose previous state they are computed from, so a re-executed batch always
-sees the state it first saw.  No message is dropped for lateness: there is
-no watermark, because corrections may arrive days late and still count.
+"""Streaming jobs: feed -> foreachBatch -> growing tables -> report.
+
+Every job follows one pattern.  Spark's checkpoint records which input files each
+micro-batch consumed; the batch function adds what is new to stored tables that
+hold each message once, so a batch that Spark runs again after a stop or failure
+adds only what is missing.  A batch costs what it brings: nothing stored is
+rewritten.  Reports resolve corrections when they are read.  There is no
+watermark, because corrections may arrive days late and still count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType, TimestampNTZType
 
 from fleetwise.functions import times
 from fleetwise.functions.numeric import as_count, rounded_ratio
-from fleetwise.operators.dedupe import FUEL_COLUMNS
-from fleetwise.operators.events import EVENT_COLUMNS, with_event_types
-from fleetwise.operators.merge import KeyedStore
+from fleetwise.operators.events import deliveries, latest_events, typed_rows
 from fleetwise.plans.feeds import EventStore, FuelStore
-from fleetwise.sources.store import checkpoint_root
-
-
-@dataclass
-class StreamRun:
-    """Where a streaming job keeps its Spark checkpoint and its stored tables."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
+from fleetwise.sources.store import GrowingTable, checkpoint_root, read_written
 
 
-def run_stream(
-    feed: DataFrame,
-    run: StreamRun,
-    process: Callable[[DataFrame, int], None],
-    available_now: bool = True,
-    query_name: str | None = None,
-):
+def run_stream(feed: DataFrame, root: str, process: Callable[[DataFrame, int], None], available_now: bool = True):
     """Run ``process`` on every micro-batch of ``feed``; with ``available_now`` stop when caught up."""
     checkpoint_root(feed.sparkSession)
-    writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", run.checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -69,106 +34,25 @@ def run_stream(
     return query
 
 
-def _tag(batch_id: int) -> str:
-    return f"batch-{batch_id}"
-
-
-def _new_messages(store: EventStore, batch: DataFrame) -> DataFrame:
-    """Typed, valid messages of the batch not merged before (distinct event_id, recorded_at)."""
-    return store.unseen(batch)
-
-
-def _state_changes(store: EventStore, fresh: DataFrame) -> DataFrame:
-    """Per event whose current version changes: its old and new current rows.
-
-    Columns ``o_*`` (previous current version, null if none) and ``n_*``.
-    """
-    payload = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
-    fresh = fresh.cache()
-    newest = fresh.groupBy("event_id").agg(F.max_by(payload, "recorded_at").alias("n"))
-    # Only the buckets holding the batch's events are read.
-    stored = store.keyed.read_buckets(store.keyed.touched_buckets(fresh, "event_id"))
-    old = stored.select("event_id", payload.alias("o")).join(newest.select("event_id"), "event_id", "left_semi")
-    joined = newest.join(old, "event_id", "left")
-    return joined.filter(F.col("o").isNull() | (F.col("n.recorded_at") > F.col("o.recorded_at")))
-
-
-# Current-state ingest ------------------------------------------------------------
-
-
-def stream_delivery_events(spark: SparkSession, feed: DataFrame, root: str, compact_after: int = 64) -> DataFrame:
-    """Ingest the tracking feed into the current-state event table; return it.
-
-    Quarantined messages go to the store's quarantine folders, batch by batch.
-    Once ``compact_after`` batches have added history folders, the store is
-    compacted inside the batch that reached the limit, so a long-running
-    stream keeps a bounded number of folders.
-    """
-    run = StreamRun(root)
-    store = EventStore(spark, run.table("events"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.merge_raw(batch, tag=_tag(batch_id))
-        store.compact_if_needed(compact_after)
-
-    run_stream(feed, run, process)
-    return store.current()
-
-
-# On-time rate per scheduled hour --------------------------------------------------
-
-HOURLY_SCHEMA = StructType(
-    [StructField("window_start", TimestampNTZType()), StructField("deliveries", LongType()), StructField("on_time", LongType())]
-)
-
-
-def _contribution(prefix: str, sign: int) -> DataFrame:
-    is_delivery = F.col(f"{prefix}.event_type") == "Delivery"
-    return F.struct(
-        F.date_trunc("hour", F.col(f"{prefix}.scheduled_datetime")).alias("window_start"),
-        F.when(is_delivery, sign).otherwise(0).cast("long").alias("deliveries"),
-        F.when(is_delivery & (F.col(f"{prefix}.on_time_flag") == "True"), sign).otherwise(0).cast("long").alias("on_time"),
-    )
-
+def ingested_events(spark: SparkSession, feed: DataFrame, root: str) -> EventStore:
+    """The event store under ``root`` after all of the feed has been merged into it."""
+    store = EventStore(spark, f"{root}/events")
+    run_stream(feed, root, lambda batch, _: store.merge_raw(batch) and None)
+    return store
 
-def _sum_merge(keys: list[str], measures: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        rows = old.select(*keys, *measures).unionByName(new.select(*keys, *measures))
-        return rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
-    return combine
+def stream_delivery_events(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Ingest the tracking feed and return the current state of its events."""
+    return ingested_events(spark, feed, root).current()
 
 
 def stream_on_time_rate_hourly(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
-    """Maintain deliveries and on-time counts per scheduled hour from the latest event versions."""
-    run = StreamRun(root)
-    store = EventStore(spark, run.table("events"))
-    hourly = KeyedStore(spark, run.table("hourly"), key="window_start", schema=HOURLY_SCHEMA, buckets=8)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if not hourly.has_tag(tag):
-            changes = _state_changes(store, _new_messages(store, batch))
-            deltas = changes.select(F.explode(F.array(_contribution("n", 1), F.when(F.col("o").isNotNull(), _contribution("o", -1)))).alias("d"))
-            deltas = deltas.filter(F.col("d").isNotNull()).select("d.*").groupBy("window_start").agg(
-                F.sum("deliveries").alias("deliveries"), F.sum("on_time").alias("on_time")
-            )
-            hourly_merge(hourly, deltas, tag)
-        store.merge_raw(batch, tag=tag)
-
-    run_stream(feed, run, process)
-    return hourly_rates(hourly.read())
-
-
-def hourly_merge(store: KeyedStore, deltas: DataFrame, tag: str) -> None:
-    """Add per-window deltas into the stored hourly counts."""
-    combine = _sum_merge(["window_start"], ["deliveries", "on_time"])
-    store.upsert(deltas, combine, tag)
-
-
-def hourly_rates(counts: DataFrame) -> DataFrame:
-    """Hourly counts as the reported rate rows (windows left empty by corrections drop out)."""
-    return counts.filter(F.col("deliveries") > 0).select(
+    """Deliveries and on-time share per scheduled hour, from the latest event versions."""
+    current = deliveries(latest_events(ingested_events(spark, feed, root).messages()))
+    counts = current.groupBy(F.date_trunc("hour", "scheduled_datetime").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count("*").alias("deliveries"), F.count_if(F.col("on_time_flag") == "True").alias("on_time")
+    )
+    return counts.select(
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "deliveries",
@@ -177,62 +61,18 @@ def hourly_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-# Arrival lag ---------------------------------------------------------------------
-
-LAG_SCHEMA = StructType(
-    [
-        StructField("arrival_date", DateType()),
-        StructField("messages", LongType()),
-        StructField("with_actual", LongType()),
-        StructField("late_messages", LongType()),
-        StructField("max_lag_us", LongType()),
-    ]
-)
-
-
 def stream_event_arrival_lag(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Messages per arrival day and how many arrived more than a day after the stop."""
-    run = StreamRun(root)
-    store = EventStore(spark, run.table("events"))
-    daily = KeyedStore(spark, run.table("daily"), key="arrival_date", schema=LAG_SCHEMA, buckets=8)
-
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        rows = old.unionByName(new.select(*LAG_SCHEMA.fieldNames()))
-        return rows.groupBy("arrival_date").agg(
-            F.sum("messages").cast("long").alias("messages"),
-            F.sum("with_actual").cast("long").alias("with_actual"),
-            F.sum("late_messages").cast("long").alias("late_messages"),
-            F.max("max_lag_us").alias("max_lag_us"),
-        )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if not daily.has_tag(tag):
-            fresh = _new_messages(store, batch)
-            lag_us = F.unix_micros(F.col("recorded_at").cast("timestamp")) - F.unix_micros(
-                F.col("actual_datetime").cast("timestamp")
-            )
-            per_day = fresh.groupBy(F.to_date("recorded_at").alias("arrival_date")).agg(
-                F.count(F.lit(1)).alias("messages"),
-                F.count("actual_datetime").alias("with_actual"),
-                F.count_if(lag_us > 24 * 3600 * 1_000_000).alias("late_messages"),
-                F.max(lag_us).alias("max_lag_us"),
-            )
-            daily.upsert(per_day, combine, tag)
-        store.merge_raw(batch, tag=tag)
-
-    run_stream(feed, run, process)
-    return daily.read().select(
-        "arrival_date",
-        "messages",
-        "with_actual",
-        "late_messages",
-        rounded_ratio(as_count(F.col("max_lag_us")), as_count(F.lit(3600 * 1_000_000)), 2).alias("max_lag_hours"),
+    lag = times.seconds_between(F.col("actual_datetime"), F.col("recorded_at"))
+    days = ingested_events(spark, feed, root).messages().groupBy(F.to_date("recorded_at").alias("arrival_date"))
+    return days.agg(
+        F.count("*").alias("messages"),
+        F.count("actual_datetime").alias("with_actual"),
+        F.count_if(lag > 24 * 3600).alias("late_messages"),
+        rounded_ratio(F.max(lag), as_count(F.lit(3600)), 2).alias("max_lag_hours"),
     )
 
 
-# Late delivery alerts -------------------------------------------------------------
-
 ALERT_SCHEMA = StructType(
     [
         StructField("event_id", LongType()),
@@ -248,52 +88,22 @@ ALERT_SCHEMA = StructType(
 
 def stream_late_delivery_alerts(spark: SparkSession, feed: DataFrame, root: str, threshold_minutes: int = 120) -> DataFrame:
     """One alert per delivery with some version more than ``threshold_minutes`` late."""
-    run = StreamRun(root)
-    alerts = KeyedStore(spark, run.table("alerts"), key="event_id", schema=ALERT_SCHEMA, buckets=16)
-    payload_cols = [c for c in ALERT_SCHEMA.fieldNames() if c != "event_id"]
-
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        rows = old.unionByName(new.select(*ALERT_SCHEMA.fieldNames()))
-        return rows.groupBy("event_id").agg(
-            F.min_by(F.struct(*payload_cols), "alert_recorded_at").alias("a")
-        ).select("event_id", *[F.col(f"a.{c}").alias(c) for c in payload_cols])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        typed = with_event_types(batch).filter(F.col("reason").isNull() & (F.col("event_type") == "Delivery"))
-        delay = times.minutes_between(F.col("scheduled_datetime"), F.col("actual_datetime"))
-        late = typed.filter(delay > threshold_minutes).select(
-            "event_id",
-            "load_id",
-            "trip_id",
-            "scheduled_datetime",
-            "actual_datetime",
-            delay.cast("long").alias("delay_minutes"),
-            F.col("recorded_at").alias("alert_recorded_at"),
-        )
-        alerts.upsert(late, combine, _tag(batch_id))
-
-    run_stream(feed, run, process)
-    return alerts.read()
+    alerts = GrowingTable(spark, f"{root}/alerts", ALERT_SCHEMA, ("event_id", "alert_recorded_at"), "alert_recorded_at")
 
+    def process(batch: DataFrame, _: int) -> None:
+        delay = times.minutes_between(F.col("scheduled_datetime"), F.col("actual_datetime")).cast("long")
+        late = deliveries(typed_rows(batch)).withColumns({"delay_minutes": delay, "alert_recorded_at": F.col("recorded_at")})
+        alerts.merge(late.where(F.col("delay_minutes") > threshold_minutes).select(*ALERT_SCHEMA.names))
 
-# Open loads per customer ------------------------------------------------------------
+    run_stream(feed, root, process)
+    # An earlier version that arrived later takes the place of the first alert.
+    alert = F.min_by(F.struct(*[c for c in ALERT_SCHEMA.names if c != "event_id"]), "alert_recorded_at")
+    return alerts.read().groupBy("event_id").agg(alert.alias("a")).select("event_id", "a.*")
 
 
 def stream_open_loads_by_customer(spark: SparkSession, feed: DataFrame, loads: DataFrame, root: str) -> DataFrame:
-    """Loads picked up but not delivered, per customer, from the latest event versions.
-
-    The current event state is bucketed by load id, so a batch rewrites only
-    the buckets of the loads it touches, and each bucket holds every event of
-    its loads.
-    """
-    run = StreamRun(root)
-    store = EventStore(spark, run.table("events_by_load"), bucket_by="load_id")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.merge_raw(batch, tag=_tag(batch_id))
-
-    run_stream(feed, run, process)
-    return open_loads_by_customer(store.current(), loads)
+    """Loads picked up but not delivered, per customer, from the latest event versions."""
+    return open_loads_by_customer(latest_events(ingested_events(spark, feed, root).messages()), loads)
 
 
 def open_loads_by_customer(current: DataFrame, loads: DataFrame) -> DataFrame:
@@ -312,8 +122,6 @@ def open_loads_by_customer(current: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-# Fuel spend per truck and day ----------------------------------------------------------
-
 SPEND_SCHEMA = StructType(
     [
         StructField("truck_id", LongType()),
@@ -321,6 +129,7 @@ SPEND_SCHEMA = StructType(
         StructField("purchases", LongType()),
         StructField("gallons", DecimalType(22, 2)),
         StructField("spend", DecimalType(24, 2)),
+        StructField("batch", LongType()),
     ]
 )
 
@@ -328,40 +137,30 @@ SPEND_SCHEMA = StructType(
 def stream_fuel_spend_by_truck_day(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Running fuel spend and gallons per truck and day, each purchase counted once.
 
-    Spend is keyed by (truck, day) through a composite key column, so the
-    bulk-fuel truck's rows spread over many days and buckets.
+    A batch adds new totals for the truck days that it touches, made from all of
+    their purchases; the latest totals of a truck day count.
     """
-    run = StreamRun(root)
-    fuel = FuelStore(spark, run.table("purchases"))
-    schema = StructType([StructField("truck_day", StringType())] + list(SPEND_SCHEMA.fields))
-    spend = KeyedStore(spark, run.table("spend"), key="truck_day", schema=schema, buckets=16)
-
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        rows = old.unionByName(new.select(*old.columns))
-        return rows.groupBy("truck_day", "truck_id", "purchase_date").agg(
-            F.sum("purchases").cast("long").alias("purchases"),
-            F.sum("gallons").cast("decimal(22,2)").alias("gallons"),
-            F.sum("spend").cast("decimal(24,2)").alias("spend"),
+    fuel, spend = FuelStore(spark, f"{root}/fuel"), f"{root}/spend"
+    day = F.to_date("purchase_time").alias("purchase_date")
+
+    def process(batch: DataFrame, number: int) -> None:
+        fuel.merge(batch)
+        first, last = batch.agg(F.min("purchase_time"), F.max("purchase_time")).first()
+        # Only the days that the batch spans are read again.
+        near = fuel.read().where(F.to_date("purchase_time").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+        near = near.where(F.col("purchase_time") >= F.date_trunc("day", F.lit(first)).cast("timestamp_ntz"))
+        totals = near.groupBy("truck_id", day).agg(
+            F.count("*").alias("purchases"),
+            F.coalesce(F.sum("gallons"), F.lit(0)).cast("decimal(22,2)").alias("gallons"),
+            F.coalesce(F.sum("total_cost"), F.lit(0)).cast("decimal(24,2)").alias("spend"),
+            F.lit(number).cast("long").alias("batch"),
         )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if not spend.has_tag(tag):
-            fresh = fuel.keyed.unseen(batch.select(*FUEL_COLUMNS))
-            day = F.to_date("purchase_time")
-            per_day = fresh.groupBy("truck_id", day.alias("purchase_date")).agg(
-                F.count(F.lit(1)).alias("purchases"),
-                F.coalesce(F.sum("gallons"), F.lit(0)).cast("decimal(22,2)").alias("gallons"),
-                F.coalesce(F.sum("total_cost"), F.lit(0)).cast("decimal(24,2)").alias("spend"),
-            ).withColumn("truck_day", F.concat_ws("/", F.col("truck_id").cast("string"), F.col("purchase_date").cast("string")))
-            spend.upsert(per_day, combine, tag)
-        fuel.merge(batch, tag=tag)
-
-    run_stream(feed, run, process)
-    return spend.read().select(
-        "truck_id",
-        "purchase_date",
-        "purchases",
-        F.col("gallons").cast("double").alias("gallons"),
-        F.col("spend").cast("double").alias("spend"),
+        touched = batch.select("truck_id", day).distinct()
+        totals.join(touched, ["truck_id", "purchase_date"], "left_semi").write.mode("append").parquet(spend)
+
+    run_stream(feed, root, process)
+    totals = F.max_by(F.struct("purchases", "gallons", "spend"), "batch")
+    latest = read_written(spark, spend, SPEND_SCHEMA).groupBy("truck_id", "purchase_date").agg(totals.alias("t"))
+    return latest.select(
+        "truck_id", "purchase_date", "t.purchases", F.col("t.gallons").cast("double").alias("gallons"), F.col("t.spend").cast("double").alias("spend")
     )

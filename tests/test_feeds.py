@@ -9,12 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetwise import jobs
+from fleetwise.plans import reference_sql
 from fleetwise.plans.feeds import EventStore, FuelStore, SchemaMismatch, check_table_files
 from fleetwise.plans.runs import REPORT_NAMES, run_fleet_reports
 from fleetwise.sources.tables import FleetTables
 from fleetwise.streaming import feeds as stream_feeds
 from fleetwise.streaming import jobs as stream_jobs
-from tests.compare import same_rows
+from tests.compare import duck_connection, same_rows
 
 
 def rows(df):
@@ -23,58 +24,80 @@ def rows(df):
 
 def test_upsert_ignores_batch_split_and_order(spark, odd_dir, scratch):
     raw = FleetTables(spark, odd_dir).delivery_events
-    whole = EventStore(spark, f"{scratch}/whole", buckets=8)
-    whole.merge_raw(raw, tag="all")
-    split = EventStore(spark, f"{scratch}/split", buckets=8)
+    whole, split = EventStore(spark, f"{scratch}/whole"), EventStore(spark, f"{scratch}/split")
+    whole.merge_raw(raw)
     parts = raw.withColumn("_p", F.pmod(F.xxhash64("event_id", "recorded_at"), F.lit(3)))
     for p in (2, 0, 1):  # batches out of arrival order
-        split.merge_raw(parts.filter(F.col("_p") == p).drop("_p"), tag=f"part-{p}")
+        split.merge_raw(parts.filter(F.col("_p") == p).drop("_p"))
     assert same_rows(rows(split.current()), rows(whole.current())) is None
+    assert same_rows(rows(split.quarantined()), rows(whole.quarantined())) is None
 
 
-def test_upsert_rerun_changes_nothing(spark, sf0001, scratch):
+def test_merging_again_adds_nothing(spark, sf0001, scratch):
     raw = FleetTables(spark, sf0001).delivery_events
-    store = EventStore(spark, scratch, buckets=4)
-    first = store.merge_raw(raw, tag="b1")
+    store = EventStore(spark, scratch)
+    first = store.merge_raw(raw)
     before = rows(store.current())
-    assert store.merge_raw(raw, tag="b1") is None  # same batch id: skipped
-    again = store.merge_raw(raw, tag="b2")  # same rows, new id: nothing new
+    again = store.merge_raw(raw)
     assert again.written == 0 and first.written > 0
     assert same_rows(rows(store.current()), before) is None
+    assert sorted(rows(store.merges())) == sorted([(first.read, first.written, first.quarantined), (first.read, 0, first.quarantined)])
+
+
+@pytest.mark.parametrize(
+    "name, table, split",
+    [
+        ("upsert_delivery_events", "delivery_events", "recorded_at < timestamp_ntz'2024-06-01'"),
+        ("ingest_delivery_events", "delivery_events", "recorded_at < timestamp_ntz'2024-06-01'"),
+        ("dedupe_fuel_purchases", "fuel_purchases", "purchase_time < timestamp_ntz'2024-01-01'"),
+        ("ingest_safety_incidents", "safety_incidents", "incident_id % 2 = 0"),
+    ],
+)
+def test_new_rows_of_a_second_run_count(spark, odd_dir, scratch, name, table, split):
+    """Two runs into one target, over a source that has grown in place, equal one run over all of it."""
+    raw, job = FleetTables(spark, odd_dir).table(table), getattr(jobs, name)
+    source = f"{scratch}/source/{table}.parquet"
+    raw.where(split).write.parquet(source)
+    first = job(spark, f"{scratch}/source", target=f"{scratch}/target").count()
+    raw.where(f"NOT ({split})").write.mode("append").parquet(source)
+    spark.catalog.refreshByPath(source)
+    second = job(spark, f"{scratch}/source", target=f"{scratch}/target")
+    whole = rows(job(spark, odd_dir))
+    assert first < len(whole)
+    assert same_rows(rows(second), whole) is None
 
 
 def test_late_message_keeps_newer_version(spark, scratch):
     # Made-up tracking messages for one event: a correction, then a late original.
-    cols = "event_id long, load_id long, trip_id long, event_type string, scheduled_datetime string, " \
-           "actual_datetime string, on_time_flag string, recorded_at timestamp_ntz"
+    names = ["event_id", "load_id", "trip_id", "event_type", "scheduled_datetime", "actual_datetime", "on_time_flag", "recorded_at"]
     newer = spark.sql("SELECT 1L, 10L, 20L, 'Delivery', '2024-01-01 10:00:00', '2024-01-01 10:20:00', 'True', "
-                      "TIMESTAMP_NTZ '2024-01-02 00:00:00'").toDF(*[c.split()[0] for c in cols.split(", ")])
+                      "TIMESTAMP_NTZ '2024-01-02 00:00:00'").toDF(*names)
     older = spark.sql("SELECT 1L, 10L, 20L, ' delivery ', '2024-01-01 10:00:00', '2024-01-01 13:00:00', 'false', "
-                      "TIMESTAMP_NTZ '2024-01-01 13:05:00'").toDF(*newer.columns)
-    store = EventStore(spark, scratch, buckets=2)
-    store.merge_raw(newer, tag="a")
-    store.merge_raw(older, tag="b")
+                      "TIMESTAMP_NTZ '2024-01-01 13:05:00'").toDF(*names)
+    store = EventStore(spark, scratch)
+    store.merge_raw(newer)
+    store.merge_raw(older)
     (row,) = store.current().collect()
     assert row.on_time_flag == "True" and row.version_count == 2
 
 
 def test_quarantine_keeps_raw_text(spark, odd_dir, scratch):
-    store = EventStore(spark, scratch, buckets=4)
-    counts = store.merge_raw(FleetTables(spark, odd_dir).delivery_events, tag="x")
+    store = EventStore(spark, scratch)
+    counts = store.merge_raw(FleetTables(spark, odd_dir).delivery_events)
     q = store.quarantined()
     assert q.count() > 0 and counts.quarantined >= q.count()
     assert q.filter(F.col("reason").isNull()).count() == 0
     assert counts.read == FleetTables(spark, odd_dir).delivery_events.count()
 
 
-def test_fuel_merge_idempotent_and_split_free(spark, odd_dir, scratch):
+def test_fuel_merge_is_free_of_splits(spark, odd_dir, scratch):
     fuel = FleetTables(spark, odd_dir).fuel_purchases
-    store = FuelStore(spark, scratch, buckets=4)
-    read, removed = store.merge(fuel.filter(F.col("purchase_id") % 2 == 0), tag="even")
-    store.merge(fuel.filter(F.col("purchase_id") % 2 == 1), tag="odd")
-    store.merge(fuel, tag="all")
-    assert store.read().count() == fuel.select("purchase_id").distinct().count()
-    assert store.read().groupBy("purchase_id").count().filter("count > 1").count() == 0
+    store = FuelStore(spark, scratch)
+    store.merge(fuel.filter(F.col("purchase_id") % 2 == 0))
+    store.merge(fuel.filter(F.col("purchase_id") % 2 == 1))
+    again = store.merge(fuel)
+    assert again.written == 0 and again.read == fuel.count()
+    assert store.read().count() == store.read().select("purchase_id").distinct().count() == fuel.select("purchase_id").distinct().count()
 
 
 def _landing(spark, source_dir, scratch, name, pieces):
@@ -114,32 +137,24 @@ def test_stream_resumes_after_stop(spark, odd_dir, scratch):
     assert same_rows(rows(result), rows(expected)) is None
 
 
-def test_stream_compacts_history_and_keeps_contents(spark, odd_dir, scratch):
-    pieces = _landing(spark, odd_dir, scratch, "delivery_events", 4)
-    landing = f"{scratch}/inbox"
-    root = f"{scratch}/stream"
-    for p in pieces:
-        _move_in(p, landing)
-    feed = stream_feeds.read_feed_folder(spark, landing, "delivery_events")
-    result = stream_jobs.stream_delivery_events(spark, feed, root, compact_after=2)
-    store = EventStore(spark, f"{root}/events")
-    assert len(store.keyed._info()["history"]) < 2
-    expected = jobs.upsert_delivery_events(spark, odd_dir)
-    assert same_rows(rows(result), rows(expected)) is None
+STREAMS = {
+    "stream_on_time_rate_hourly": "delivery_events",
+    "stream_event_arrival_lag": "delivery_events",
+    "stream_late_delivery_alerts": "delivery_events",
+    "stream_open_loads_by_customer": "delivery_events",
+    "stream_fuel_spend_by_truck_day": "fuel_purchases",
+}
 
 
-def test_hourly_stream_matches_batch_across_restarts(spark, odd_dir, scratch):
-    pieces = _landing(spark, odd_dir, scratch, "delivery_events", 3)
-    landing = f"{scratch}/inbox"
-    root = f"{scratch}/hourly"
-    for i, p in enumerate(pieces):
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_match_reference_across_restarts(spark, odd_dir, scratch, name):
+    landing, root = f"{scratch}/inbox", f"{scratch}/stream"
+    more = [FleetTables(spark, odd_dir).loads] if name == "stream_open_loads_by_customer" else []
+    for p in _landing(spark, odd_dir, scratch, STREAMS[name], 3):
         _move_in(p, landing)
-        feed = stream_feeds.read_feed_folder(spark, landing, "delivery_events")
-        result = stream_jobs.stream_on_time_rate_hourly(spark, feed, root)
-    from fleetwise.plans import reference_sql
-    from tests.compare import duck_connection
-
-    expected = duck_connection(odd_dir).sql(reference_sql("stream_on_time_rate_hourly")).fetchall()
+        feed = stream_feeds.read_feed_folder(spark, landing, STREAMS[name], files_per_batch=1)
+        result = getattr(stream_jobs, name)(spark, feed, *more, root)
+    expected = duck_connection(odd_dir).sql(reference_sql(name)).fetchall()
     assert same_rows(rows(result), expected) is None
 
 
@@ -176,21 +191,7 @@ def test_report_run_resumes(spark, sf0001, scratch):
 
 
 def test_export_twice_keeps_one_copy(spark, sf0001, scratch):
-    first = jobs.export_delivery_master(spark, sf0001, target=scratch)
+    first = jobs.export_delivery_master(spark, sf0001, target=scratch).count()
     second = jobs.export_delivery_master(spark, sf0001, target=scratch)
-    assert second.count() == first.count() == jobs.master_dataset_per_delivery(spark, sf0001).count()
-
-
-def test_compaction_keeps_contents(spark, sf0001, scratch):
-    from fleetwise.operators.merge import compact
-
-    raw = FleetTables(spark, sf0001).delivery_events
-    store = EventStore(spark, scratch, buckets=4)
-    parts = raw.withColumn("_p", F.pmod(F.xxhash64("event_id"), F.lit(2)))
-    for p in (0, 1):
-        store.merge_raw(parts.filter(F.col("_p") == p).drop("_p"), tag=f"p{p}")
-    before_state, before_log = rows(store.current()), rows(store.messages())
-    compact(store.keyed)
-    assert len(store.keyed._info()["history"]) == 1
-    assert same_rows(rows(store.current()), before_state) is None
-    assert same_rows(rows(store.messages()), before_log) is None
+    assert spark.read.parquet(f"{scratch}/current").count() == second.count()
+    assert second.count() == first == jobs.master_dataset_per_delivery(spark, sf0001).count()
