@@ -76,8 +76,9 @@ def approx_distinct_customers_by_month(current: DataFrame, loads: DataFrame) ->
 
 def approx_distinct_trucks_by_region_month(fuel_purchases: DataFrame) -> DataFrame:
     """Distinct purchases and an estimate of distinct fueling trucks per station region and month."""
-    rows = fuel_purchases.select(
-        "station_region", times.report_month(F.col("purchase_time")).alias("report_month"), "truck_id", "purchase_id"
+    # Resent purchases go first, so that one aggregation can count and sketch the rest.
+    rows = fuel_purchases.dropDuplicates(["purchase_id"]).select(
+        "station_region", times.report_month(F.col("purchase_time")).alias("report_month"), "truck_id"
     )
     out = approx_distinct_by(
         rows,
@@ -85,7 +86,7 @@ def approx_distinct_trucks_by_region_month(fuel_purchases: DataFrame) -> DataFra
         "truck_id",
         "purchases",
         "distinct_trucks",
-        F.count_distinct("purchase_id"),
+        F.count(F.lit(1)),
     )
     return out.select("station_region", "report_month", F.col("purchases").cast("long"), "distinct_trucks")
 

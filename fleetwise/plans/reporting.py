@@ -4,7 +4,7 @@
 tier rows are per truck-period and risk rows per delivery of the load, so a
 delivery repeats once per combination.  ``master_dataset_per_delivery`` is
 the corrected form with exactly one row per delivery event, built on the
-per-truck tiers and per-truck economics and joined to risk by event id.
+per-truck tiers and per-truck economics, with the risk scored in place.
 Many-to-one dimension joins come first; the row-multiplying tier join of
 the original view comes last, after the large shuffles.
 """
@@ -12,6 +12,7 @@ the original view comes last, after the large shuffles.
 from __future__ import annotations
 
 import uuid
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +68,7 @@ def _widened_deliveries(tables: FleetTables) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in TRIP_MEASURES],
     )
     events = deliveries(tables.current_events).select(
-        "event_id", "load_id", F.col("trip_id").alias("trip_key"), "on_time_flag", "actual_datetime"
+        "event_id", "load_id", F.col("trip_id").alias("trip_key"), "on_time_flag", "scheduled_datetime", "actual_datetime"
     )
     return (
         events.join(trips, "trip_key", "left")
@@ -104,27 +105,41 @@ def dashboard_master_dataset(tables: FleetTables, as_of: str | datetime | None =
 
 def master_dataset_preview(tables: FleetTables, as_of: str | datetime | None = None, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the dashboard dataset in column order, numbered."""
-    master = dashboard_master_dataset(tables, as_of)
+    # The order begins with the load, and every delivery has a row, so the first n
+    # deliveries' loads hold the first n rows; only their deliveries are widened.
+    first = deliveries(tables.current_events).select("load_id").orderBy(F.col("load_id").asc_nulls_first()).limit(n).distinct()
+    first = first.withColumnRenamed("load_id", "first_load_id")
+    few = copy(tables)
+    few.__dict__["current_events"] = tables.current_events.join(
+        F.broadcast(first), F.col("load_id").eqNullSafe(F.col("first_load_id")), "left_semi"
+    )
+    master = dashboard_master_dataset(few, as_of)
     order = [F.col(c).asc_nulls_first() for c in MASTER_COLUMNS]
     return fleet._ranked(master, order, n).select(F.col("position").cast("int").alias("position"), *MASTER_COLUMNS)
 
 
-def master_dataset_per_delivery(tables: FleetTables, as_of: str | datetime | None = None) -> DataFrame:
-    """Exactly one widened row per current Delivery event."""
-    wide = _widened_deliveries(tables)
-    tiers = fleet.truck_tiers_per_truck(tables.trucks, tables.truck_metrics).select(
+def _truck_tiers(tables: FleetTables) -> DataFrame:
+    return fleet.truck_tiers_per_truck(tables.trucks, tables.truck_metrics).select(
         "truck_id", F.col("performance_score").alias("truck_performance_score"), "performance_tier"
     )
-    econ = finance.unit_economics_per_truck(tables.trucks, tables.fuel, tables.truck_metrics).select(
-        "truck_id", "estimated_cost_per_mile"
-    )
-    scored = risk.delivery_delay_risk_prediction(tables, as_of).select(
-        "event_id", F.col("total_risk_score").alias("delivery_risk_score")
-    )
+
+
+def master_dataset_per_delivery(tables: FleetTables, as_of: str | datetime | None = None) -> DataFrame:
+    """Exactly one widened row per current Delivery event.
+
+    Deliveries are scored in place; those that reach no trip, load or route have
+    no risk score.
+    """
+    lanes = tables.loads.select("load_id", "route_id").join(tables.routes.select("route_id", "typical_distance_miles"), "route_id")
+    econ = finance.unit_economics_per_truck(tables.trucks, tables.fuel, tables.truck_metrics).select("truck_id", "estimated_cost_per_mile")
     joined = (
-        wide.join(scored, "event_id", "left")
-        .join(tiers, "truck_id", "left")
+        _widened_deliveries(tables)
+        .join(lanes.select("load_id", "typical_distance_miles", F.lit(True).alias("on_lane")), "load_id", "left")
+        .join(risk.driver_profiles(tables.drivers, tables.driver_metrics, tables.safety_incidents), "driver_id", "left")
+        .join(risk.truck_profiles(tables.trucks, tables.truck_metrics, as_of), "truck_id", "left")
+        .join(_truck_tiers(tables), "truck_id", "left")
         .join(econ, "truck_id", "left")
+        .withColumn("delivery_risk_score", F.when(F.col("on_lane") & F.col("trip_id").isNotNull(), risk.total_risk()).cast("double"))
     )
     return joined.select(
         "event_id",
@@ -135,9 +150,10 @@ def master_dataset_per_delivery(tables: FleetTables, as_of: str | datetime | Non
 
 def pivot_report(tables: FleetTables, as_of: str | datetime | None = None) -> DataFrame:
     """Deliveries by activity year across performance tiers (one row per year)."""
-    master = master_dataset_per_delivery(tables, as_of)
+    trips = tables.trips.select("trip_id", "truck_id")
+    tiered = deliveries(tables.current_events).join(trips, "trip_id", "left").join(_truck_tiers(tables), "truck_id", "left")
     tier = F.col("performance_tier")
-    return master.groupBy("activity_year").agg(
+    return tiered.groupBy(F.year("actual_datetime").alias("activity_year")).agg(
         F.count_if(tier == labels.TIER_A).alias("tier_a"),
         F.count_if(tier == labels.TIER_B).alias("tier_b"),
         F.count_if(tier == labels.TIER_C).alias("tier_c"),

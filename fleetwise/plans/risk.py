@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,18 +175,19 @@ def _joined_deliveries(tables: FleetTables, as_of: str | datetime | None) -> Dat
     )
 
 
+def total_risk(rule: RiskRule = RULE) -> Column:
+    """The weighted sum of the five factors (exact decimal)."""
+    return reduce(add, (expr * dec(weight) for expr, weight in zip(risk_factors(rule).values(), rule.weights)))
+
+
 def _with_scores(joined: DataFrame, rule: RiskRule) -> DataFrame:
     factors = risk_factors(rule)
-    total = None
-    for (name, expr), weight in zip(factors.items(), rule.weights):
-        term = expr * dec(weight)
-        total = term if total is None else total + term
     return joined.select(
         "*",
         F.when(F.col("actual_datetime") <= F.col("scheduled_datetime"), 1).otherwise(0).alias("on_time_flag"),
         F.col("load_id").alias("order_ID"),
         *[expr.cast("double").alias(name) for name, expr in factors.items()],
-        total.alias("total_exact"),
+        total_risk(rule).alias("total_exact"),
     ).withColumn("total_risk_score", F.col("total_exact").cast("double"))
 
 

@@ -167,7 +167,7 @@ def customer_pareto(current: DataFrame, loads: DataFrame, more_than: int = 5, cu
         name="volume_rank",
         running_sum="total_loads_delivered",
     )
-    total = levels.agg(F.sum("total_loads_delivered").alias("total"))
+    total = ranked.agg(F.max("running_total_loads_delivered").alias("total"))
     running = as_count(F.col("running_total_loads_delivered"))
     before = running - as_count(F.col("total_loads_delivered"))
     return ranked.crossJoin(total).select(
