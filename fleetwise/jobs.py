@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwise.plans import finance, fleet, insights, kpis, reporting, risk, service
+from fleetwise.plans import finance, fleet, insights, kpis, operations, reporting, risk, service
 from fleetwise.sources.tables import FleetTables
 
 AsOf = str | datetime | None
@@ -435,10 +435,10 @@ def truck_usage_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed:
     return models.truck_usage_clusters(t.trucks, t.truck_metrics, k, seed)
 
 
-def late_delivery_classifier(spark: SparkSession, source_dir: str, as_of: AsOf = None, seed: int = 42) -> DataFrame:
+def late_delivery_classifier(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     from fleetwise.plans import models
 
-    return models.late_delivery_classifier(_tables(spark, source_dir), as_of, seed)
+    return models.late_delivery_classifier(_tables(spark, source_dir), as_of)
 
 
 def maintenance_cost_forecast(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
@@ -447,10 +447,10 @@ def maintenance_cost_forecast(spark: SparkSession, source_dir: str, seed: int =
     return models.maintenance_cost_forecast(_tables(spark, source_dir), seed)
 
 
-def equipment_damage_risk_model(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+def equipment_damage_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from fleetwise.plans import models
 
-    return models.equipment_damage_risk_model(_tables(spark, source_dir), seed)
+    return models.equipment_damage_risk_model(_tables(spark, source_dir))
 
 
 # Further findings ------------------------------------------------------------------------
@@ -467,3 +467,48 @@ def delay_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_hours_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.driver_hours_compliance(_tables(spark, source_dir).trips)
+
+
+# Operations ---------------------------------------------------------------------------------
+
+
+def tiers_in_report_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return operations.tiers_in_report_order(t.trucks, t.truck_metrics)
+
+
+def route_lane_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return operations.route_lane_utilization(t.current_events, t.loads, t.trips, t.routes, t.table("lane_capacity"))
+
+
+def driver_shift_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.driver_shift_limits(_tables(spark, source_dir).table("duty_logs"))
+
+
+def mpg_per_fill_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return operations.mpg_per_fill_up(t.fuel, t.table("odometer_readings"))
+
+
+def site_delay_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return operations.site_delay_attribution(t.current_events, t.table("stop_sites"))
+
+
+def fuel_bought_vs_burned(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return operations.fuel_bought_vs_burned(t.fuel, t.trips)
+
+
+def driver_kpi_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.driver_kpi_shift(_tables(spark, source_dir).driver_metrics)
+
+
+def import_repair_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Type outside shops' CSV invoice lines, quarantine unreadable ones and return the typed table."""
+    from fleetwise.plans.feeds import RepairLineStore
+
+    store = RepairLineStore(spark, _target(spark, "import_repair_csv", target))
+    store.merge(_tables(spark, source_dir).table("repair_csv_lines"))
+    return store.read()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetwise.sources.store import checkpointed
 
 
-def shortest_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """``edges(src, dst, weight)`` -> ``(src, dst, weight, hops)`` for every reachable pair src != dst.
 
     Parallel edges count by their lightest one; self-loops never shorten a path.
@@ -28,7 +28,7 @@ def shortest_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .withColumn("hops", F.lit(1))
     )
     best = checkpointed(best)
-    for _ in range(max_rounds):
+    while True:
         a, b = best.alias("a"), best.alias("b")
         longer = a.join(b, F.col("a.dst") == F.col("b.src")).where(F.col("a.src") != F.col("b.dst")).select(
             F.col("a.src").alias("src"),
@@ -44,5 +44,4 @@ def shortest_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         changed = improved.join(best, ["src", "dst", "weight", "hops"], "left_anti").limit(1).count()
         best = improved
         if changed == 0:
-            break
-    return best
+            return best

@@ -29,6 +29,7 @@ def reference_sql(name: str, as_of: str = DEFAULT_AS_OF) -> str:
             body.append(line)
     sql = "\n".join(body)
     if includes:
+        # A report that begins with a comma adds definitions of its own.
         sql = "WITH " + ",\n".join(includes) + "\n" + sql
     return sql.replace("{as_of_date}", as_of[:10]).replace("{as_of}", as_of)
 

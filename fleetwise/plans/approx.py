@@ -17,8 +17,9 @@ from fleetwise.operators.events import deliveries
 from fleetwise.operators.quantiles import group_medians
 from fleetwise.plans.service import routed_deliveries
 
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# Groups whose estimate is below this are recounted exactly, so that counts under
+# 100 are exact with room for the sketch's error.
+EXACT_BELOW = 110
 # HyperLogLog++ relative standard deviation (1%: 5% error is five sigma).
 DISTINCT_RSD = 0.01
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
@@ -97,19 +98,17 @@ def delivery_audit_sample(
     """A reproducible stratified random sample of deliveries, ``per_region`` per region.
 
     Every delivery gets a pseudo-random number from a hash of its event id
-    and ``seed``, so the sample does not depend on partitioning or order.
-    A Bernoulli pre-sample at three times the needed rate keeps a bounded
-    candidate set per region; the ``per_region`` smallest numbers among the
-    candidates form the sample.  ``sampling_weight`` scales a sampled row up
-    to its region.
+    and ``seed``, so the sample does not depend on partitioning or order.  The
+    ``per_region`` smallest numbers of a region form its sample; Spark keeps only
+    so many rows per region and task before the shuffle.  ``sampling_weight``
+    scales a sampled row up to its region.
     """
     events = routed_deliveries(current, loads, routes)
     u = (F.abs(F.xxhash64(F.col("event_id"), F.lit(seed))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     sizes = events.groupBy("region").agg(F.count(F.lit(1)).alias("region_deliveries"))
-    rate = F.least(F.lit(1.0), F.lit(3.0 * per_region) / F.col("region_deliveries"))
-    candidates = events.withColumn("_u", u).join(sizes, "region").filter(F.col("_u") < rate)
     w = Window.partitionBy("region").orderBy("_u", "event_id")
-    sample = candidates.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= per_region)
+    ranked = events.withColumn("_u", u).withColumn("sample_rank", F.row_number().over(w))
+    sample = ranked.filter(F.col("sample_rank") <= per_region).join(sizes, "region")
     taken = F.least(F.col("region_deliveries"), F.lit(per_region))
     return sample.select(
         "region",

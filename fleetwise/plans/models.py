@@ -2,10 +2,10 @@
 
 All models are Spark ML pipelines trained on features built with DataFrame
 operations from the fleet tables, so feature building and training scale
-out like the reports.  Splits are by a hash of the row key (or by time for
-the forecast), so they are reproducible and independent of partitioning.
-Each ``*_evaluation`` function scores a model on held-out rows against a
-simple baseline.
+out like the reports.  Features are built once and checkpointed, use only what
+was known before the predicted period, and models are tested on later periods
+than they were trained on.  Each ``*_evaluation`` function scores a model on
+held-out rows against a simple baseline.
 """
 
 from __future__ import annotations
@@ -25,12 +25,22 @@ from pyspark.sql import functions as F
 from fleetwise.functions import labels, times
 from fleetwise.operators.dedupe import known_truck_repairs
 from fleetwise.plans import fleet, risk
+from fleetwise.sources.store import checkpointed
 from fleetwise.sources.tables import FleetTables
 
 
-def _holdout(key: str, seed: int, test_tenths: int = 2) -> F.Column:
-    """'test' for about ``test_tenths``/10 of keys, else 'train', from a hash of the key."""
-    return F.when(F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(10)) < test_tenths, "test").otherwise("train")
+def _periods(tables: FleetTables, unit: str) -> DataFrame:
+    """Every listed truck with every month or quarter from the first reported to the last."""
+    first, last = tables.truck_metrics.agg(F.trunc(F.min("metric_month"), unit), F.trunc(F.max("metric_month"), unit)).first()
+    step = F.expr(f"INTERVAL {3 if unit == 'quarter' else 1} MONTH")
+    return tables.trucks.withColumn("period", F.explode(F.sequence(F.lit(first), F.lit(last), step)))
+
+
+def _mean_before(asked: DataFrame, history: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Mean ``value`` of each ``key`` over the months before each ``month`` asked for."""
+    earlier = history.select(F.col(key).alias("_key"), "metric_month", value)
+    met = asked.select(key, "month").distinct().join(earlier, (F.col(key) == F.col("_key")) & (F.col("metric_month") < F.col("month")))
+    return met.groupBy(key, "month").agg(F.avg(value).cast("double").alias(name))
 
 
 # Truck usage profiles --------------------------------------------------------------
@@ -119,27 +129,38 @@ DELIVERY_NUMERIC = (
 
 
 def delivery_features(tables: FleetTables, as_of: str | datetime | None = None) -> DataFrame:
-    """Scored deliveries with the raw inputs of the rule score and the observed outcome.
+    """Scored deliveries with what was known in the month before, and the observed outcome.
 
-    ``late`` is 1 when the actual time is after the scheduled time, 0 when at
+    The driver's on-time rate and the truck's downtime are means over earlier months
+    only.  ``late`` is 1 when the actual time is after the scheduled time, 0 when at
     or before it, and null while the delivery has not happened.
     """
-    scored = risk.scored_deliveries_with_inputs(tables, as_of)
-    return scored.select(
-        "event_id",
-        "load_id",
-        F.hour("scheduled_datetime").alias("hour"),
-        F.month("scheduled_datetime").alias("month"),
-        F.datediff(F.to_date("scheduled_datetime"), F.col("hire_date")).cast("double").alias("tenure_days"),
-        F.when(F.col("rate_n") > 0, F.col("rate_sum").cast("double") / F.col("rate_n")).alias("driver_on_time_rate"),
-        F.col("age_days").cast("double").alias("truck_age_days"),
-        F.when(F.col("down_n") > 0, F.col("down_sum").cast("double") / F.col("down_n")).alias("truck_avg_downtime"),
-        F.col("typical_distance_miles").cast("double").alias("route_miles"),
-        F.col("total_risk_score").alias("rule_risk_score"),
-        F.when(F.col("actual_datetime").isNull(), F.lit(None).cast("int"))
-        .when(F.col("actual_datetime") > F.col("scheduled_datetime"), 1)
-        .otherwise(0)
-        .alias("late"),
+    month = F.trunc(F.to_date("scheduled_datetime"), "month")
+    scored = risk.scored_deliveries_with_inputs(tables, as_of).withColumn("month", month)
+    rates = _mean_before(scored, tables.driver_metrics, "driver_id", "on_time_delivery_rate", "driver_on_time_rate")
+    downtime = _mean_before(scored, tables.truck_metrics, "truck_id", "downtime_hours", "truck_avg_downtime")
+    bought = tables.trucks.select("truck_id", "acquisition_date")
+    return (
+        scored.join(rates, ["driver_id", "month"], "left")
+        .join(downtime, ["truck_id", "month"], "left")
+        .join(bought, "truck_id", "left")
+        .select(
+            "event_id",
+            "load_id",
+            F.col("month").alias("delivery_month"),
+            F.hour("scheduled_datetime").alias("hour"),
+            F.month("scheduled_datetime").alias("month"),
+            F.datediff(F.to_date("scheduled_datetime"), F.col("hire_date")).cast("double").alias("tenure_days"),
+            "driver_on_time_rate",
+            F.datediff(F.to_date("scheduled_datetime"), F.col("acquisition_date")).cast("double").alias("truck_age_days"),
+            "truck_avg_downtime",
+            F.col("typical_distance_miles").cast("double").alias("route_miles"),
+            F.col("total_risk_score").alias("rule_risk_score"),
+            F.when(F.col("actual_datetime").isNull(), F.lit(None).cast("int"))
+            .when(F.col("actual_datetime") > F.col("scheduled_datetime"), 1)
+            .otherwise(0)
+            .alias("late"),
+        )
     )
 
 
@@ -157,18 +178,23 @@ def _late_pipeline() -> Pipeline:
     )
 
 
-def late_delivery_classifier(tables: FleetTables, as_of: str | datetime | None = None, seed: int = 42) -> DataFrame:
+def late_delivery_classifier(tables: FleetTables, as_of: str | datetime | None = None, test_months: int = 6) -> DataFrame:
     """Probability that each scored delivery is late, learned from completed deliveries.
 
-    Trained on the 'train' split of completed deliveries; every delivery,
-    including held-out and not yet completed ones, is scored.
+    The last ``test_months`` months are held out ('test') and the model is trained on
+    those before; every delivery, completed or not, is scored.
     """
-    data = delivery_features(tables, as_of).withColumn(
-        "split", F.when(F.col("late").isNull(), "unlabeled").otherwise(_holdout("event_id", seed))
+    data = checkpointed(delivery_features(tables, as_of))
+    last = data.agg(F.max("delivery_month")).first()[0]
+    recent = F.col("delivery_month") > F.add_months(F.lit(last), -test_months)
+    data = data.withColumns(
+        {
+            "split": F.when(F.col("late").isNull(), "unlabeled").when(recent, "test").otherwise("train"),
+            "label": F.col("late").cast("double"),
+        }
     )
-    train = data.filter(F.col("split") == "train").withColumn("label", F.col("late").cast("double"))
-    model = _late_pipeline().fit(train)
-    scored = model.transform(data.withColumn("label", F.col("late").cast("double")))
+    model = _late_pipeline().fit(data.filter(F.col("split") == "train"))
+    scored = model.transform(data)
     probability = vector_to_array("probability")[1]
     return scored.select(
         "event_id",
@@ -206,37 +232,33 @@ FORECAST_FEATURES = (
 
 
 def truck_month_panel(tables: FleetTables) -> DataFrame:
-    """One row per (truck, month) with reported usage, cost and repair history.
+    """Every listed truck and month with reported usage and cost (null if unreported) and repairs.
 
-    Restated months are averaged.  Trailing windows run per truck over its
-    own months, so each window holds one truck's history only.
+    Restated months are averaged.  Trailing windows hold one truck's months only.
     """
-    reported = tables.truck_metrics.groupBy("truck_id", "metric_month").agg(
+    reported = tables.truck_metrics.groupBy("truck_id", F.col("metric_month").alias("period")).agg(
         F.avg("utilization_rate").cast("double").alias("utilization"),
         F.avg("downtime_hours").cast("double").alias("downtime"),
         F.avg("maintenance_cost").cast("double").alias("cost"),
     )
     repairs = (
         known_truck_repairs(tables.repairs)
-        .groupBy("truck_id", F.trunc("maintenance_date", "month").alias("metric_month"))
+        .groupBy("truck_id", F.trunc("maintenance_date", "month").alias("period"))
         .agg(F.count(F.lit(1)).alias("repair_count"), F.sum("total_cost").cast("double").alias("repair_cost"))
     )
     panel = (
-        reported.join(repairs, ["truck_id", "metric_month"], "left")
-        .join(tables.trucks.select("truck_id", "acquisition_date"), "truck_id")
+        _periods(tables, "month")
+        .join(reported, ["truck_id", "period"], "left")
+        .join(repairs, ["truck_id", "period"], "left")
         .fillna({"repair_count": 0, "repair_cost": 0.0})
     )
-    month_index = F.year("metric_month") * 12 + F.month("metric_month")
-    per_truck = Window.partitionBy("truck_id").orderBy("_m")
-    return (
-        panel.withColumn("_m", month_index)
-        .withColumn("age_months", F.months_between("metric_month", "acquisition_date"))
-        .withColumn("cost_3m", F.avg("cost").over(per_truck.rangeBetween(-2, 0)))
-        .withColumn("repair_cost_12m", F.sum("repair_cost").over(per_truck.rangeBetween(-11, 0)))
-        .withColumn("_next_m", F.lead("_m").over(per_truck))
-        .withColumn("_next_cost", F.lead("cost").over(per_truck))
-        .withColumn("next_cost", F.when(F.col("_next_m") == F.col("_m") + 1, F.col("_next_cost")))
-        .drop("_next_m", "_next_cost")
+    in_order = Window.partitionBy("truck_id").orderBy("period")
+    return panel.select(
+        "*",
+        F.months_between("period", "acquisition_date").alias("age_months"),
+        F.avg("cost").over(in_order.rowsBetween(-2, 0)).alias("cost_3m"),
+        F.sum("repair_cost").over(in_order.rowsBetween(-11, 0)).alias("repair_cost_12m"),
+        F.lead("cost").over(in_order).alias("next_cost"),
     )
 
 
@@ -252,15 +274,14 @@ def _forecast_pipeline(seed: int) -> Pipeline:
 
 
 def maintenance_cost_forecast(tables: FleetTables, seed: int = 42) -> DataFrame:
-    """Next month's reported maintenance cost per truck, from age, usage and repair history."""
-    panel = truck_month_panel(tables)
+    """Each listed truck's maintenance cost in the month after the reports end."""
+    panel = checkpointed(truck_month_panel(tables))
     model = _forecast_pipeline(seed).fit(panel.filter(F.col("next_cost").isNotNull()))
-    latest = Window.partitionBy("truck_id").orderBy(F.col("_m").desc())
-    last = panel.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
-    return model.transform(last).select(
+    last = panel.agg(F.max("period")).first()[0]
+    return model.transform(panel.filter(F.col("period") == F.lit(last))).select(
         "truck_id",
-        F.col("metric_month").alias("last_metric_month"),
-        F.add_months("metric_month", 1).alias("forecast_month"),
+        F.col("period").alias("last_month"),
+        F.add_months("period", 1).alias("forecast_month"),
         F.col("cost").alias("last_cost"),
         F.col("cost_3m").alias("trailing_3m_cost"),
         F.col("prediction").alias("forecast_cost"),
@@ -269,14 +290,15 @@ def maintenance_cost_forecast(tables: FleetTables, seed: int = 42) -> DataFrame:
 
 def forecast_evaluation(tables: FleetTables, seed: int = 42, test_months: int = 6) -> dict[str, float]:
     """RMSE on the last ``test_months`` months: the model against carrying the 3-month mean forward."""
-    panel = truck_month_panel(tables).filter(F.col("next_cost").isNotNull())
-    cutoff = panel.agg(F.max("_m")).first()[0] - test_months
-    model = _forecast_pipeline(seed).fit(panel.filter(F.col("_m") <= cutoff))
-    test = model.transform(panel.filter(F.col("_m") > cutoff))
+    panel = checkpointed(truck_month_panel(tables).filter(F.col("next_cost").isNotNull()))
+    cutoff = F.add_months(F.lit(panel.agg(F.max("period")).first()[0]), -test_months)
+    model = _forecast_pipeline(seed).fit(panel.filter(F.col("period") <= cutoff))
+    # Both are judged on the same rows.
+    test = model.transform(panel.filter((F.col("period") > cutoff) & F.col("cost_3m").isNotNull()))
     rmse = RegressionEvaluator(labelCol="next_cost", metricName="rmse")
     return {
         "model_rmse": rmse.setPredictionCol("prediction").evaluate(test),
-        "baseline_rmse": rmse.setPredictionCol("cost_3m").evaluate(test.filter(F.col("cost_3m").isNotNull())),
+        "baseline_rmse": rmse.setPredictionCol("cost_3m").evaluate(test),
     }
 
 
@@ -284,48 +306,44 @@ def forecast_evaluation(tables: FleetTables, seed: int = 42, test_months: int =
 
 
 def truck_quarter_panel(tables: FleetTables) -> DataFrame:
-    """One row per (truck, quarter) with reported metrics, with usage, repair and damage features.
+    """Every listed truck and quarter with usage, repair and damage features.
 
     ``damage_next`` is 1 when the truck has an equipment-damage incident in
-    the following quarter, null for the last quarter of the data.
+    the following quarter, null for the last quarter of the reports.
     """
-    def quarter(c):
-        return F.trunc(c, "quarter")
-
-    usage = tables.truck_metrics.groupBy("truck_id", quarter("metric_month").alias("quarter_start")).agg(
+    quarter = lambda c: F.trunc(c, "quarter").alias("period")
+    usage = tables.truck_metrics.groupBy("truck_id", quarter("metric_month")).agg(
         F.avg("downtime_hours").cast("double").alias("downtime"),
         F.avg("utilization_rate").cast("double").alias("utilization"),
     )
     repairs = (
         known_truck_repairs(tables.repairs)
-        .groupBy("truck_id", quarter("maintenance_date").alias("quarter_start"))
+        .groupBy("truck_id", quarter("maintenance_date"))
         .agg(F.count(F.lit(1)).alias("repairs"), F.sum("total_cost").cast("double").alias("repair_cost"))
     )
     parsed = times.parse_time_text(F.col("incident_date"))
     damage = (
         tables.safety_incidents.filter(labels.is_incident_type(F.col("incident_type"), "Equipment Damage") & parsed.isNotNull())
-        .groupBy("truck_id", quarter(F.to_date(parsed)).alias("quarter_start"))
+        .groupBy("truck_id", quarter(F.to_date(parsed)))
         .agg(F.count(F.lit(1)).alias("damage"))
     )
-    # One scalar: the last quarter with reported metrics.
-    last_quarter = usage.agg(F.max("quarter_start")).first()[0]
     panel = (
-        usage.join(repairs, ["truck_id", "quarter_start"], "left")
-        .join(damage, ["truck_id", "quarter_start"], "left")
+        _periods(tables, "quarter")
+        .join(usage, ["truck_id", "period"], "left")
+        .join(repairs, ["truck_id", "period"], "left")
+        .join(damage, ["truck_id", "period"], "left")
         .fillna({"repairs": 0, "repair_cost": 0.0, "damage": 0})
-        .join(tables.trucks.select("truck_id", labels.make_group(F.col("make")).alias("make"), "model_year", "acquisition_date"), "truck_id")
     )
-    next_damage = damage.select(
-        "truck_id", F.add_months("quarter_start", -3).alias("quarter_start"), F.lit(1).alias("_next")
-    )
-    per_truck = Window.partitionBy("truck_id").orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        panel.join(next_damage, ["truck_id", "quarter_start"], "left")
-        .withColumn("damage_next", F.when(F.col("quarter_start") < F.lit(last_quarter), F.coalesce("_next", F.lit(0))))
-        .withColumn("age_years", F.datediff("quarter_start", "acquisition_date") / 365.0)
-        .withColumn("prior_damage", F.coalesce(F.sum("damage").over(per_truck), F.lit(0)).cast("double"))
-        .withColumn("make_key", F.coalesce("make", F.lit("UNKNOWN")))
-        .drop("_next")
+    in_order = Window.partitionBy("truck_id").orderBy("period")
+    make = labels.make_group(F.col("make"))
+    return panel.withColumns(
+        {
+            "damage_next": (F.lead("damage").over(in_order) > 0).cast("int"),
+            "age_years": F.datediff("period", "acquisition_date") / 365.0,
+            "prior_damage": F.coalesce(F.sum("damage").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("double"),
+            "make": make,
+            "make_key": F.coalesce(make, F.lit("UNKNOWN")),
+        }
     )
 
 
@@ -347,30 +365,28 @@ def _damage_pipeline() -> Pipeline:
     )
 
 
-def equipment_damage_risk_model(tables: FleetTables, seed: int = 42) -> DataFrame:
-    """Each truck's probability of an equipment-damage incident in the quarter after the data ends."""
-    panel = truck_quarter_panel(tables)
-    labeled = panel.filter(F.col("damage_next").isNotNull()).withColumn("label", F.col("damage_next").cast("double"))
-    model = _damage_pipeline().fit(labeled)
-    latest = Window.partitionBy("truck_id").orderBy(F.col("quarter_start").desc())
-    last = panel.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
-    return model.transform(last).select(
+def equipment_damage_risk_model(tables: FleetTables) -> DataFrame:
+    """Each listed truck's probability of an equipment-damage incident in the quarter after the reports end."""
+    panel = checkpointed(truck_quarter_panel(tables)).withColumn("label", F.col("damage_next").cast("double"))
+    model = _damage_pipeline().fit(panel.filter(F.col("label").isNotNull()))
+    return model.transform(panel.filter(F.col("label").isNull())).select(
         "truck_id",
         "make",
         "model_year",
-        F.add_months("quarter_start", 3).alias("quarter_start"),
+        F.add_months("period", 3).alias("quarter_start"),
         "age_years",
         "prior_damage",
         vector_to_array("probability")[1].alias("damage_probability"),
     )
 
 
-def damage_model_evaluation(tables: FleetTables, seed: int = 42) -> dict[str, float]:
-    """Held-out AUC (split by truck) of the damage model and of truck age alone."""
-    panel = truck_quarter_panel(tables).filter(F.col("damage_next").isNotNull())
-    panel = panel.withColumn("label", F.col("damage_next").cast("double")).withColumn("split", _holdout("truck_id", seed, 3))
-    model = _damage_pipeline().fit(panel.filter(F.col("split") == "train"))
-    test = model.transform(panel.filter(F.col("split") == "test")).withColumn("p", vector_to_array("probability")[1])
+def damage_model_evaluation(tables: FleetTables, test_quarters: int = 3) -> dict[str, float]:
+    """AUC of the damage model and of truck age alone on the last ``test_quarters`` quarters."""
+    panel = checkpointed(truck_quarter_panel(tables).filter(F.col("damage_next").isNotNull()))
+    panel = panel.withColumn("label", F.col("damage_next").cast("double"))
+    cutoff = F.add_months(F.lit(panel.agg(F.max("period")).first()[0]), -3 * test_quarters)
+    model = _damage_pipeline().fit(panel.filter(F.col("period") <= cutoff))
+    test = model.transform(panel.filter(F.col("period") > cutoff)).withColumn("p", vector_to_array("probability")[1])
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     return {
         "model_auc": evaluator.setRawPredictionCol("p").evaluate(test),

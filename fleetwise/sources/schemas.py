@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven raw tables.
+"""Declared schemas of the raw tables.
 
 Tables are always read with these schemas, never inferred, so a file that
 drifts from the contract fails loudly in validation instead of silently
@@ -122,6 +122,26 @@ SAFETY_INCIDENTS = _schema(
     ("description", StringType()),
 )
 
+LANE_CAPACITY = _schema(
+    ("capacity_id", LongType()),
+    ("route_id", LongType()),
+    ("plan_month", DateType()),
+    ("planned_trips", IntegerType()),
+)
+
+DUTY_LOGS = _schema(
+    ("log_id", LongType()),
+    ("driver_id", LongType()),
+    ("duty_status", StringType()),
+    ("changed_at", TimestampNTZType()),
+)
+
+ODOMETER_READINGS = _schema(("purchase_id", LongType()), ("odometer_miles", LongType()))
+
+STOP_SITES = _schema(("event_id", LongType()), ("site_id", LongType()))
+
+REPAIR_CSV_LINES = _schema(("line_id", LongType()), ("line", StringType()))
+
 SCHEMAS: dict[str, StructType] = {
     "trucks": TRUCKS,
     "drivers": DRIVERS,
@@ -136,4 +156,13 @@ SCHEMAS: dict[str, StructType] = {
     "safety_incidents": SAFETY_INCIDENTS,
 }
 
+# The core tables, which validation covers.
 TABLE_NAMES = tuple(SCHEMAS)
+
+SCHEMAS |= {
+    "lane_capacity": LANE_CAPACITY,
+    "duty_logs": DUTY_LOGS,
+    "odometer_readings": ODOMETER_READINGS,
+    "stop_sites": STOP_SITES,
+    "repair_csv_lines": REPAIR_CSV_LINES,
+}

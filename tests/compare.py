@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from fleetwise.sources.schemas import TABLE_NAMES
+from fleetwise.sources.schemas import SCHEMAS
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -53,15 +53,42 @@ def test_forecast_beats_trailing_mean(spark, sf01):
     scores = models.forecast_evaluation(FleetTables(spark, sf01))
     assert scores["model_rmse"] < scores["baseline_rmse"]
     out = jobs.maintenance_cost_forecast(spark, sf01)
-    assert out.groupBy("truck_id").count().filter("count > 1").count() == 0
+    assert out.count() == out.select("truck_id").distinct().count() == FleetTables(spark, sf01).trucks.count()
+    assert out.select("forecast_month").distinct().count() == 1 and out.where("forecast_cost IS NULL").isEmpty()
 
 
-def test_damage_model_is_calibrated_on_held_out(spark, sf01):
+def test_damage_risk_covers_all_trucks_at_the_observed_rate(spark, sf01):
+    """The extracts show no sign of who will have damage, so only the level can be right."""
     tables = FleetTables(spark, sf01)
-    panel = models.truck_quarter_panel(tables).filter(F.col("damage_next").isNotNull())
-    base_rate = panel.agg(F.avg("damage_next")).first()[0]
+    base_rate = models.truck_quarter_panel(tables).agg(F.avg("damage_next")).first()[0]
     out = jobs.equipment_damage_risk_model(spark, sf01)
-    mean_p = out.agg(F.avg("damage_probability")).first()[0]
     assert 0 < base_rate < 1
-    assert abs(mean_p - base_rate) < 0.05
-    assert out.groupBy("truck_id").count().filter("count > 1").count() == 0
+    assert abs(out.agg(F.avg("damage_probability")).first()[0] - base_rate) < 0.05
+    assert out.count() == out.select("truck_id").distinct().count() == tables.trucks.count()
+    assert out.select("quarter_start").distinct().count() == 1
+
+
+def test_damage_model_finds_a_planted_cause(spark, sf01):
+    """Where old trucks have the damage, held-out quarters must be ranked far better than by chance."""
+    real = FleetTables(spark, sf01)
+    old = real.trucks.where("acquisition_date < date'2017-01-01'").select("truck_id")
+    months = spark.sql("SELECT explode(sequence(date'2022-02-01', date'2024-11-01', interval 3 month)) AS day")
+    incidents = old.crossJoin(months).select(
+        "truck_id", F.date_format("day", "yyyy-MM-dd 08:00:00").alias("incident_date"), F.lit("Equipment Damage").alias("incident_type")
+    )
+    planted = FleetTables.from_frames(
+        spark, safety_incidents=incidents, **{n: real.table(n) for n in ("trucks", "truck_utilization_metrics", "maintenance_records")}
+    )
+    assert models.damage_model_evaluation(planted)["model_auc"] > 0.9
+
+
+def test_features_do_not_see_the_future(spark, sf001):
+    tables = FleetTables(spark, sf001)
+    cut = "date'2024-01-01'"
+    known = {n: tables.table(n) for n in ("trucks", "drivers", "routes", "loads", "trips", "delivery_events", "safety_incidents")}
+    past = FleetTables.from_frames(
+        spark, **known, **{n: tables.table(n).where(f"metric_month < {cut}") for n in ("truck_utilization_metrics", "driver_monthly_metrics")}
+    )
+    columns = ["event_id", *models.DELIVERY_NUMERIC]
+    features = [models.delivery_features(t).where(f"delivery_month <= {cut}").select(*columns) for t in (tables, past)]
+    assert features[0].exceptAll(features[1]).isEmpty() and not features[0].isEmpty()
