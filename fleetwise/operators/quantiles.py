@@ -2,10 +2,10 @@
 
 Spark's exact ``median``/``percentile`` keep every distinct value of a group
 in one aggregation buffer, which fails for a group holding a large share of
-the data.  Here the rows are range-partitioned and sorted by (group, value);
-every row's rank within its group comes from per-(partition, group) counts,
-which form a small table.  A group may span many partitions, so a hot group
-is spread over many tasks like any other data.
+the data.  Here equal values are counted first, and the counts are
+range-partitioned and sorted by (group, value); ranks within a group come from
+per-(partition, group) totals, which form a small table.  A group may span many
+partitions, and a frequent value is one row.
 """
 
 from __future__ import annotations
@@ -16,32 +16,24 @@ from pyspark.sql import functions as F
 from fleetwise.sources.store import checkpointed
 
 
-def with_group_rank(df: DataFrame, keys: list[str], value: str, rank: str = "_rank", size: str = "_n") -> DataFrame:
-    """Add the 1-based rank of ``value`` within its group (ascending) and the group size."""
-    sorted_df = df.orderBy(*keys, value).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for even counts)."""
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = checkpointed(
+        counts.orderBy(*keys, value).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     )
-    sorted_df = checkpointed(sorted_df)
-    pieces = sorted_df.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
+    pieces = placed.groupBy("_pid", *keys).agg(F.sum("_c").alias("_piece"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
     offsets = pieces.select(
         "_pid",
         *keys,
-        "_first",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-        F.sum("_c").over(whole).alias(size),
+        F.coalesce(F.sum("_piece").over(before), F.lit(0)).alias("_off"),
+        F.sum("_piece").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    joined = sorted_df.join(offsets, ["_pid", *keys])
-    return joined.withColumn(rank, F.col("_off") + F.col("_mid") - F.col("_first") + 1).drop(
-        "_pid", "_mid", "_first", "_off"
-    )
-
-
-def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values for even counts)."""
-    ranked = with_group_rank(df.select(*keys, value), keys, value)
-    low = F.floor((F.col("_n") + 1) / 2)
-    high = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.filter((F.col("_rank") == low) | (F.col("_rank") == high))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    # Each distinct value covers the ranks from _last - _c + 1 to _last.
+    so_far = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_off") + F.sum("_c").over(so_far)
+    ranked = placed.join(offsets, ["_pid", *keys]).withColumn("_last", last)
+    covers = lambda rank: (rank > F.col("_last") - F.col("_c")) & (rank <= F.col("_last"))
+    middle = F.array(F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2))
+    return ranked.select(*keys, value, F.explode(F.filter(middle, covers))).groupBy(*keys).agg(F.avg(value).alias(name))
