@@ -64,18 +64,26 @@ class WordIds(dict):
     def look_up(self, word: bytes) -> bytes:
         """Ids of a word not met before, from its letters' ids where those are known."""
         letters = word.rstrip(MARKS)
-        text = letters.decode("utf-8", "replace")
         # Of composed Latin letters, all that the vocabulary does before merging is
         # to lower-case them; merging alone takes a third of the time.
-        lower = text.lower()
-        if text.isalpha() and max(text) < LATIN_END and len(lower) == len(text):
+        if letters.isalpha():
+            known = letters.lower()
+            if known == word:
+                return self.merged(word.decode())
+        else:
+            text = letters.decode("utf-8", "replace")
+            lower = text.lower()
+            if not text.isalpha() or max(text) >= LATIN_END or len(lower) != len(text):
+                whole = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
+                return array("I", whole.ids).tobytes()
             known = lower.encode()
-            if known != word:
-                marks = word[len(letters) :]
-                return self[known] + self[marks] if marks else self[known]
-            return array("I", [t.id for t in self.merge("".join(map(self.shown.__getitem__, text)))]).tobytes()
-        found = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return array("I", found).tobytes()
+            if known == word:
+                return self.merged("".join(map(self.shown.__getitem__, text)))
+        marks = word[len(letters) :]
+        return self[known] + self[marks] if marks else self[known]
+
+    def merged(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.merge(letters)]).tobytes()
 
     def document(self, text: bytes) -> bytes:
         """Ids of a whole text and the end id, 4 bytes each."""
