@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,9 +14,13 @@ from fleetwise.llm import token_files, tokens
 DOCS = [(7, "And the first, don't!"), (3, None), (3, "same id"), (3, "same id"), (None, "no id"), (12, "á ́b ΟΔΟΣ <|endoftext|> 12\u00a03.4"), (9, "")]
 
 
+@lru_cache
+def tokenizer():
+    return Tokenizer.from_file(tokens.tokenizer_file())
+
+
 def encoded(text):
-    tokenizer = Tokenizer.from_file(tokens.tokenizer_file())
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+    return tokenizer().encode(text or "", add_special_tokens=False).ids + [1]
 
 
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
