@@ -37,10 +37,10 @@ def test_repair_csv(spark, scratch):
     assert sorted(tuple(r) for r in store.read().collect()) == [
         (1, *first), (2, 8, None, None, " Tires ", Decimal("-3.00"), None), (3, 9, 1, day, None, None, "é"), (4, 10, 1, None, "a", None, "b"),
         (9, 14, None, day, "a", None, 'b"c'), (11, *first),
-    ]
+    ]
     assert {r.line_id: r.reason for r in store.bad.read().collect()} == {
         0: "invoice_id is no number", 5: "wrong number of fields", 6: "broken quotes", 7: "broken quotes", 8: "invoice_id is no number", 10: "wrong number of fields",
-    }
+    }
     assert (counts.read, counts.written, counts.quarantined) == (12, 6, 6)
     long_note = "x" * 200_000 + '""' * 5_000
     assert feeds.typed_repair_lines(spark.createDataFrame([(1, f'1,1,2024-01-01,a,1,"{long_note}"')], "line_id long, line string")).first().reason is None
@@ -80,7 +80,7 @@ def test_shift_limits(spark):
         (1, 7, " driving", at(0)), (2, 7, "Off Duty", at(11)), (3, 7, "Driving", at(13)), (4, 7, "Sleeper Berth", at(14)),  # 12 h driven, 14 h since start
         (5, 7, "On duty", at(24)), (6, 7, "Driving", at(37)), (7, 7, "Off Duty", at(38.5)),  # starts after exactly 10 h of rest
         (8, 7, "Driving", at(38.5)), (9, 7, "Off Duty", at(38.5)), (10, 7, "?", at(30)), (11, 8, "Driving", at(1)),
-    ]
+    ]
     found = operations.driver_shift_limits(spark.createDataFrame(logs, "log_id long, driver_id long, duty_status string, changed_at timestamp_ntz"))
     assert sorted(tuple(r) for r in found.collect()) == [
         (7, at(0), at(14), 12.0, 12.0, True, False),
@@ -134,4 +134,4 @@ def test_validation_counts_exactly(spark, sf0001, scratch):
     after, table = count(scratch), "truck_utilization_metrics"
     assert {k: after[k] - before[k] for k in after if after[k] != before[k]} == {
         (table, "truck_id", "orphan"): 1, (table, "utilization_rate", "out_of_range"): 1, (table, "downtime_hours", "null"): 1, (table, "maintenance_cost", "out_of_range"): 1,
-    }
+    }
