@@ -28,7 +28,7 @@ HIDDEN = frozenset("script style title template noscript iframe object svg math
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link q rp rt ruby s samp small span strike strong "
     "sub sup time tt u var wbr".split()
-)
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset("article main".split())
 OTHER_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
@@ -38,7 +38,7 @@ OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus footer gdpr header "
     "login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted related replies reply responses "
     "search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
-)
+)
 TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+")
@@ -156,7 +156,7 @@ def features(block: Block, text: str) -> list[float]:
     return [
         1.0, own.article_tag, own.other_tag, own.article_name, own.other_name, min(1.0, block.linked / len(text)), min(words, 50) / 10,
         text[-1] in LINE_ENDS, own.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), own.tag in ("li", "td", "th", "dt", "dd"), "©" in text,
-    ]
+    ]
 
 
 def source_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

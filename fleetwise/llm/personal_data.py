@@ -79,7 +79,7 @@ FEATURES = (
     "bias", "tokens", "strict_email", "written_email", "four_numbers", "parts_to_255", "digits_14_to_19", "luhn", "even_groups",
     "digits_10_to_15", "digits_7_to_9", "plus", "area_in_brackets", "phone_groups", "other_letters", "odd_marks",
     "touches_word", "touches_number", "money_or_date",
-)
+)
 
 
 def span_features(text: str, start: int, end: int) -> list[float]:
@@ -206,7 +206,7 @@ def training_text(random: Random) -> tuple[str, list[Span]]:
         lambda: digits(random.randint(1, 9)), lambda: f"20{digits(2)}-0{random.randint(1, 9)}-{random.randint(10, 28)}", lambda: f"version {digits(1)}.{digits(1)}",
         lambda: next(n for n in iter(lambda: digits(16), "") if not luhn(n)), lambda: f"${digits(3)},{digits(3)}", lambda: digits(random.randint(20, 30)), lambda: f"{digits(1)}.{digits(2)}.{digits(1)}", lambda: f"{word()}@{word()}",
         lambda: f"{digits(3)}.{random.randint(256, 999)}.{digits(2)}.{digits(3)}", lambda: f'token = "{random.randbytes(20).hex()}"', lambda: f"{digits(4)} {word()} {digits(4)}",
-    )
+    )
     text, spans = word(), []
     for _ in range(random.randint(1, 2)):
         text += random.choice((" ", ". ", ", ")) + word() + " "

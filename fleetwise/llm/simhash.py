@@ -157,15 +157,17 @@ def components(links: DataFrame) -> DataFrame:
 
     Rounds of star contraction: every node's greater neighbours, then its lesser
     ones, are linked with the least neighbour, until all links lead to a root.
-    Each round is a few joins, and its result is checkpointed.
+    The least neighbours are checkpointed before they are joined, so that Spark can
+    split the links of a node that has very many.
     """
     links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     state = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = checkpointed(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        lesser = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = checkpointed(large)
+        lesser = checkpointed(large.groupBy("a").agg(F.min("b").alias("m")))
         small = large.join(lesser, "a")
         links = checkpointed(
             small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lesser.select("a", F.col("m").alias("b"))).distinct()
@@ -191,7 +193,7 @@ def near_duplicates(
     rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    least = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -132,7 +132,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
             "conv_id", "call_id", F.coalesce("turn", "answer.turn").cast("long").alias("turn"), "step", "name", "arguments", "parameters",
             F.coalesce("asked", F.lit(False)).alias("asked"), F.col("answer").isNotNull().alias("answered"), F.col("answer.content").alias("content"),
         )
-    )
+    )
     out = ["conv_id", "step", "turn", "call_id", "name", "status", "error", "message"]
 
     def write(batches):
@@ -148,7 +148,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
                 messages.append(canonical({k: v for k, v in message.items() if v is not None}))
             columns = {
                 "status": pa.array(statuses, pa.string()), "error": pa.array(errors, pa.string()), "message": pa.array(messages, pa.string())
-            }
+            }
             yield pa.RecordBatch.from_arrays([columns[c] if c in columns else batch.column(c) for c in out], out)
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}

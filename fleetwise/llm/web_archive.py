@@ -93,7 +93,7 @@ def write_archives(
             "page_id", "url", "refers_to", "size", "digest", "chunk", "last",
             F.when(F.col("refers_to").isNull(), F.expr(f"substring(payload, int(chunk * {chunk_bytes} + 1), {chunk_bytes})")).alias("data"),
         )
-    )
+    )
 
     def write(batches):
         files, root = located(folder)

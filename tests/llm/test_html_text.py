@@ -39,7 +39,7 @@ def test_odd_markup(spark):
     text = "A & B Firstly, a sentence of some words. x < y, 3 < 4. Done."
     deep = "<div>" * 20_000 + "<p>A sentence that stands deep in the page.</p>"
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (None, "v", ""), (3, "w", "<p>Cut off sentence of a page.</p><p"), (4, "x", "<!-- open <p>Text.</p>"),
-            (5, "y", deep), (6, "z", '<p title="open>Text of a sentence.</p>' * 3_000), (7, "q", "</p></div><nav><a>Menu</a></nav>")]
+            (5, "y", deep), (6, "z", '<p title="open>Text of a sentence.</p>' * 3_000), (7, "q", "</p></div><nav><a>Menu</a></nav>")]
     pages = spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")
     found = html_text.extract_text(pages).collect()
     assert [(r.page_id, r.url) for r in found] == [(r[0], r[1]) for r in rows]

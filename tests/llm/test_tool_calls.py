@@ -14,7 +14,7 @@ def test_linking(spark):
     calls = [
         (1, "b", 3, "find", '{"q": "é", "n": 2}', "a", 0), (1, "a", 5, "find", '{"n":9,"q":"x"}', None, 0), (1, "c", 6, "find", "{broken", "zz", 0),
         (1, "d", 7, "other", None, "e", 0), (1, "e", 8, "find", '{"q":"y"}', "d", 0), (2, "a", 1, "find", '{"q":1}', None, 0), (None, None, None, None, None, None, None),
-    ]
+    ]
     results = [(1, "a", 6, "later", 1), (1, "a", 5, "first", 1), (1, "b", 4, None, 1), (1, "lone", 9, "r", 1), (None, None, None, None, None)]
     tools = spark.createDataFrame([("find", TOOL), (None, None)], TOOLS)
     found = tool_calls.link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), tools)

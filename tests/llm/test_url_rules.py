@@ -8,7 +8,7 @@ from fleetwise.llm import queries, url_rules
 URLS = [
     "https://A.Example.ORG/es/x?q", "http://example.org/en/12#a", "http://example.org/en/2", "http://notexample.org/es/", "ftp://com/de/?x", "com/de/", None, "",
     "x://y.com/fr/://z.org/", "://org/", "http://org", "http://com/de/\nb", "http://a.b.c.d.com/fr/a/b", "http://É.org/es/é",
-]
+]
 
 
 def judged(url, rules, otherwise="allow"):

@@ -12,7 +12,7 @@ LONG = "é\r\n\r\nWARC/1.1\r\n" * 200
 PAGES = [
     (4, "http://a.org/x y\n", LONG), (2, None, LONG), (9, "http://b.org", LONG), (5, "u", "short"), (6, "u", "short"), (7, "u", None), (8, "u", ""),
     (None, "u", LONG), (None, "u", "alone" * 100), (2, None, LONG),
-]
+]
 
 
 @pytest.mark.parametrize("broadcast", [1_000_000, 0])
