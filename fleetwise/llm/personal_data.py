@@ -51,6 +51,10 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def by_start_and_kind(span: Span) -> tuple[int, int]:
+    return span[0], span[2]
+
+
 def strict_spans(text: str) -> list[Span]:
     """(start, end, kind number) of all that the patterns find, by start and kind."""
     found: list[Span] = []
@@ -63,7 +67,7 @@ def strict_spans(text: str) -> list[Span]:
             found.append((start, domain.end(), 0))
             after = domain.end()
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), m.end(), 1))
     for m in CARD.finditer(text):
         if 14 <= len(digits := NOT_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
@@ -72,7 +76,7 @@ def strict_spans(text: str) -> list[Span]:
         for m in PHONE.finditer(text):
             if 10 <= len(NOT_DIGIT.sub("", m[0])) <= 15:
                 found.append((m.start(), m.end(), 3))
-    return sorted(found)
+    return sorted(found, key=by_start_and_kind)
 
 
 FEATURES = (
@@ -281,7 +285,7 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
             at += 1
         if at == len(taken) or taken[at][0] >= b:
             free.append((a, b, kind))
-    return strict, sorted(strict + free)
+    return strict, sorted(strict + free, key=by_start_and_kind)
 
 
 def written(spans: list[Span]) -> str:
