@@ -42,9 +42,10 @@ def test_strict_patterns(sf0001):
     random = Random(1)
     texts = ["".join(random.choices("1234567890+-. ()@ab", k=40)) for _ in range(4_000)]
     texts += ["a@b@c.de.f@g.h", "1.2.3.4.5.6.7.8", "001.2.3.255", "+1 (017) 555-7713", "4111 1111-1111 1111"]
-    texts += ["4111111111111111@mail.org", "1.2.3.4@mail.org", "0" * 5_000 + ".1.1.1", *pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()]
+    texts += ["4111111111111111@mail.org", "1.2.3.4@mail.org", *pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()]
     for text in texts:
         assert personal_data.strict_spans(text) == plain_spans(text)
+    assert personal_data.strict_spans("0" * 5_000 + ".1.1.1") == [(0, 5_006, 1)]
 
 
 def test_long_runs_take_no_quadratic_time():
