@@ -31,6 +31,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset("article main".split())
+# Names of these tell what else the page has, such as "home has-sidebar".
+PAGE_TAGS = frozenset("html body".split())
 OTHER_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
 # What class and id names of elements tell, by the parts of the names.
 ARTICLE_NAMES = frozenset("article content post entry story main text prose body".split())
@@ -42,6 +44,7 @@ OTHER_NAMES = frozenset(
 TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+")
+MODIFIERS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 LINE_ENDS = ".!?…:;\"'”’»)"
 
 FEATURES = ("bias", "article_tag", "other_tag", "article_name", "other_name", "link_share", "words", "ended", "heading", "item", "copyright")
@@ -71,17 +74,24 @@ class Block:
 
 
 def child(parent: Element, tag: str, attributes: str) -> Element:
-    names = set()
-    for found in NAMES.finditer(attributes):
-        names.update(NAME_PARTS.findall((found[1] or found[2] or found[3] or "").lower()))
+    names = " ".join(found[1] or found[2] or found[3] or "" for found in NAMES.finditer(attributes)).lower()
+    if tag in PAGE_TAGS:
+        parts = set()
+    elif tag in ARTICLE_TAGS:
+        parts = set(names.split())
+    else:
+        parts = set(NAME_PARTS.findall(MODIFIERS.sub(" ", names)))
+    article_name = parent.article_name or not parts.isdisjoint(ARTICLE_NAMES)
     # The header of an article is part of it.
+    if article_name or parent.article_tag:
+        parts.discard("header")
     other = tag in OTHER_TAGS or tag == "header" and not parent.article_tag
     return Element(
         tag,
         parent.article_tag or tag in ARTICLE_TAGS,
         parent.other_tag or other,
-        parent.article_name or not names.isdisjoint(ARTICLE_NAMES),
-        parent.other_name or not names.isdisjoint(OTHER_NAMES),
+        article_name,
+        parent.other_name or not parts.isdisjoint(OTHER_NAMES),
     )
 
 
@@ -155,7 +165,8 @@ def features(block: Block, text: str) -> list[float]:
     own, words = block.parent, text.count(" ") + 1
     return [
         1.0, own.article_tag, own.other_tag, own.article_name, own.other_name, min(1.0, block.linked / len(text)), min(words, 50) / 10,
-        text[-1] in LINE_ENDS, own.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), own.tag in ("li", "td", "th", "dt", "dd"), "©" in text,
+        text[-1] in LINE_ENDS, own.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), own.tag in ("li", "td", "th", "dt", "dd"),
+        "©" in text and not own.article_tag,
     ]
 
 
@@ -241,19 +252,22 @@ def training_page(random: Random) -> str:
 
     def prose(words: int, mark: str = "") -> str:
         text = " ".join("".join(random.choice(("an", "the", "or", "lin", "mo", "tes", "ka")) for _ in range(random.randint(1, 3))) for _ in range(words))
-        return f"{mark}{text}{random.choice('...!?')}"
+        return f"{mark}{text}{random.choice(('.', '.', '.', '!', '?', ' '))}"
 
     def links(n: int) -> str:
         return "".join(f'<li><a href="/{i}">{OTHER_MARK}{prose(random.randint(1, 3))[:-1]}</a></li>' for i in range(n))
 
-    few, many = (lambda: random.randint(3, 15)), (lambda: random.randint(5, 60))
+    few, some, many = (lambda: random.randint(3, 15)), (lambda: random.randint(5, 30)), (lambda: random.randint(5, 80))
     name = lambda names: random.choice(("class", "id")) + f'="{random.choice(sorted(names))}"'
+    if random.random() < 0.1:
+        # A page may be no more than a few words.
+        return f"<p>{prose(random.randint(1, 5))[:-1]}</p>"
     others = [
         lambda: f"<nav><ul>{links(few())}</ul></nav>",
         lambda: f"<div {name(OTHER_NAMES)}><ul>{links(few())}</ul></div>",
-        lambda: f"<div {name(OTHER_NAMES)}>{prose(many(), OTHER_MARK)}</div>",
-        lambda: f"<section {name(OTHER_NAMES)}>" + "".join(f"<p>{prose(many(), OTHER_MARK)}</p>" for _ in range(few())) + "</section>",
-        lambda: f"<aside><p>{prose(many(), OTHER_MARK)}</p></aside>",
+        lambda: f"<div {name(OTHER_NAMES)}>{prose(some(), OTHER_MARK)}</div>",
+        lambda: f"<section {name(OTHER_NAMES)}>" + "".join(f"<p>{prose(some(), OTHER_MARK)}</p>" for _ in range(few())) + "</section>",
+        lambda: f"<aside><p>{prose(some(), OTHER_MARK)}</p></aside>",
         lambda: f"<header><p>{prose(few(), OTHER_MARK)}</p></header>",
         lambda: f"<form><p>{prose(few(), OTHER_MARK)}</p><input></form>",
         lambda: f"<ul>{links(few())}</ul>",
@@ -272,7 +286,8 @@ def training_page(random: Random) -> str:
             body += random.choice(others[2:5])()
     around = [random.choice(others)() for _ in range(random.randint(1, 5))]
     at = random.randint(0, len(around))
-    foot = f"<footer>{OTHER_MARK}&copy; {prose(few())}</footer>"
+    foot_tag = random.choice(("footer", "footer", "div"))
+    foot = f"<{foot_tag}>{OTHER_MARK}&copy; {prose(few())}</{foot_tag}>"
     return "".join(["<html><body>", *around[:at], start, body, end, *around[at:], foot, "</body></html>"])
 
 

@@ -35,6 +35,24 @@ PAGE = """<!DOCTYPE html><html><head><title>Site</title><script>if (a<b) documen
 <form><label>Mail</label><textarea>text</textarea></form><footer>&copy; Site</footer>"""
 
 
+SENTENCE = "The committee met on Tuesday to discuss the new harbour plan."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<body class="home has-sidebar no-ads"><nav><a>Home</a></nav><article class="post tags-news"><h1>Plan</h1><p>{SENTENCE}</p></article>', f"Plan {SENTENCE}"),
+        (f'<div class="with-sidebar"><div class="post"><div class="post-header"><h1>Plan</h1></div><p>{SENTENCE}</p></div></div>', f"Plan {SENTENCE}"),
+        (f'<article><p>{SENTENCE}</p></article><article class="comment"><p>{SENTENCE}</p></article>', SENTENCE),
+        (f"<article><p>{SENTENCE}</p><p>Photo &copy; Harbour Office</p></article>", f"{SENTENCE} Photo © Harbour Office"),
+        (f"<div><h1>Plan</h1><div>{SENTENCE}</div></div><div>&copy; Harbour News. All rights reserved.</div>", f"Plan {SENTENCE}"),
+        ("<p>Hello</p>", "Hello"),
+    ],
+)
+def test_layouts(page, text):
+    assert html_text.main_text(page, html_text.trained()) == text
+
+
 def test_odd_markup(spark):
     text = "A & B Firstly, a sentence of some words. x < y, 3 < 4. Done."
     deep = "<div>" * 20_000 + "<p>A sentence that stands deep in the page.</p>"
