@@ -87,5 +87,9 @@ def find_leaks(
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without an id stay."""
-    return docs.join(leaks.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti")
+    """``docs`` without those that hold a benchmark item; rows without an id stay.
+
+    Few documents do as a rule, and then no text is shuffled.
+    """
+    leaking = checkpointed(leaks.select(F.col("doc_id").alias(doc_id)).distinct())
+    return docs.join(sized(leaking), doc_id, "left_anti")
