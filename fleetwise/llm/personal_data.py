@@ -10,6 +10,9 @@ picks boundaries and kinds together.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from random import Random
@@ -24,8 +27,8 @@ from fleetwise.llm.workers import map_batches
 KINDS = ("email", "ip", "card", "phone")
 # Longest span in tokens: a card number written digit by digit.
 LONGEST = 37
-# No single notation is so long; a longer run of figures is searched part by part.
-REGION_CHARS = 20_000
+# Candidates that start in so many tokens are held at a time.
+PIECE_TOKENS = 4_000
 
 AT = re.compile("@")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,6 +41,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 SEED = re.compile(r"[0-9@][0-9@ ().+\-]*|[(\[{] ?at ?[)\]}]")
+WRITTEN_AT = re.compile(r"@|(?<=[(\[{])at(?=[)\]}])|(?<=[(\[{] )at(?= [)\]}])")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|[^\w\s]|_|\w")
 WRITTEN_EMAIL = re.compile(
     r"[A-Za-z0-9._%+-]+ ?(?:@|[(\[{] ?at ?[)\]}]) ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[{] ?dot ?[)\]}]| dot ) ?[A-Za-z0-9-]+)+"
@@ -119,20 +123,25 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Token ends of a region, its candidate spans as token numbers, and their features.
+def token_bounds(text: str, start: int, end: int) -> array:
+    """Where the tokens of a stretch start, and its end; every character is in a token."""
+    return array("q", [start]) + array("q", (m.end() for m in TOKEN.finditer(text, start, end)))
+
+
+def candidates(text: str, bounds: array) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate spans as token numbers, by first token, and their features.
 
     A span starts and ends with a letter, a digit or an outer bracket or plus, and
     holds at least seven digits, four numbers or an at sign.
     """
-    tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text, start, end)]
-    bounds = [start, *(e for _, e in tokens)]
+    tokens = list(zip(bounds, bounds[1:]))
     spans, rows = [], []
     opens = [text[a].isalnum() or text[a] in "+(" for a, _ in tokens]
     closes = [text[b - 1].isalnum() for _, b in tokens]
     digits = np.cumsum([0, *(b - a if text[a].isdecimal() else 0 for a, b in tokens)])
-    ats = [m.start() for m in re.finditer(r"@|(?<=[(\[{])at(?=[)\]}])|(?<=[(\[{] )at(?= [)\]}])", text[start:end])]
-    ats = np.searchsorted(np.array(ats) + start, bounds) if ats else None
+    # A closing bracket may stand behind the last token.
+    ats = [m.start() for m in WRITTEN_AT.finditer(text, bounds[0], bounds[-1] + 2)]
+    ats = np.searchsorted(np.array(ats), bounds) if ats else None
     for i in range(len(tokens)):
         if not opens[i]:
             continue
@@ -146,7 +155,7 @@ def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[i
             if mail or (n >= 7 or n >= 4 and text.count(".", tokens[i][0], tokens[j][1]) >= 3):
                 spans.append((i, j + 1))
                 rows.append(span_features(text, tokens[i][0], tokens[j][1]))
-    return bounds, spans, np.array(rows, float).reshape(-1, len(FEATURES))
+    return spans, np.array(rows, float).reshape(-1, len(FEATURES))
 
 
 def forward(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> np.ndarray:
@@ -163,26 +172,45 @@ def forward(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> np.ndar
     return alpha
 
 
-def best_spans(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """(first token, end token, kind) of the best segmentation."""
-    best, back = np.zeros(n + 1), [None] * (n + 1)
-    ending: list[list[int]] = [[] for _ in range(n + 1)]
-    for k, (_, j) in enumerate(spans):
-        ending[j].append(k)
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        for k in ending[j]:
-            kind = int(scores[k].argmax())
-            if (s := best[spans[k][0]] + scores[k][kind]) > best[j]:
-                best[j], back[j] = s, (k, kind)
+def scored_candidates(text: str, bounds: array, weights: np.ndarray) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
+    """The candidate spans of a stretch of any length and their scores, piece by piece.
+
+    A piece has the spans that start in it, also those that end behind it.
+    """
+    for first in range(0, len(bounds) - 1, PIECE_TOKENS):
+        spans, rows = candidates(text, bounds[first : first + PIECE_TOKENS + LONGEST])
+        own = bisect_left(spans, (PIECE_TOKENS, 0))
+        yield [(first + i, first + j) for i, j in spans[:own]], rows[:own] @ weights.T
+
+
+def best_spans(n: int, pieces: Iterable[tuple[list[tuple[int, int]], np.ndarray]]) -> list[tuple[int, int, int]]:
+    """(first token, end token, kind) of the best segmentation.
+
+    ``pieces`` has spans and their scores, by first token over all pieces.
+    """
+    best, back, kinds = array("d", [0.0]) * (n + 1), array("q", [-1]) * (n + 1), bytearray(n + 1)
+    settled = 0
+
+    def settle(end: int) -> None:
+        nonlocal settled
+        for j in range(settled + 1, end + 1):
+            if best[j] <= best[j - 1]:
+                best[j], back[j] = best[j - 1], -1
+        settled = max(settled, end)
+
+    for spans, scores in pieces:
+        for (i, j), score, kind in zip(spans, scores.max(axis=1).tolist(), scores.argmax(axis=1).tolist()):
+            settle(i)
+            if (s := best[i] + score) > best[j]:
+                best[j], back[j], kinds[j] = s, i, kind
+    settle(n)
     found, j = [], n
     while j > 0:
-        if back[j] is None:
+        if back[j] < 0:
             j -= 1
         else:
-            k, kind = back[j]
-            found.append((*spans[k], kind))
-            j = spans[k][0]
+            found.append((back[j], j, kinds[j]))
+            j = back[j]
     return found[::-1]
 
 
@@ -231,7 +259,8 @@ def trained(rows: int = 500, rounds: int = 60, seed: int = 7) -> np.ndarray:
     random, cases = Random(seed), []
     for _ in range(rows):
         text, spans = training_text(random)
-        bounds, found, rows_ = candidates(text, 0, len(text))
+        bounds = token_bounds(text, 0, len(text))
+        found, rows_ = candidates(text, bounds)
         place = {(bounds[i], bounds[j]): k for k, (i, j) in enumerate(found)}
         truth = [(place[a, b], kind) for a, b, kind in spans if (a, b) in place]
         if found:
@@ -265,7 +294,7 @@ def regions(text: str) -> list[tuple[int, int]]:
                 found[-1][1] = max(end, found[-1][1])
             else:
                 found.append([start, end])
-    return [(at, min(end, at + REGION_CHARS)) for start, end in found for at in range(start, end, REGION_CHARS)]
+    return [(start, end) for start, end in found]
 
 
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
@@ -274,10 +303,8 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     taken = sorted((a, b) for a, b, _ in strict)
     added = []
     for start, end in regions(text):
-        bounds, spans, rows = candidates(text, start, end)
-        if not spans:
-            continue
-        for i, j, kind in best_spans(len(bounds) - 1, spans, rows @ weights.T):
+        bounds = token_bounds(text, start, end)
+        for i, j, kind in best_spans(len(bounds) - 1, scored_candidates(text, bounds, weights)):
             added.append((bounds[i], bounds[j], kind))
     free, at = [], 0
     for a, b, kind in added:

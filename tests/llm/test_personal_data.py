@@ -88,12 +88,30 @@ def test_best_segmentation_by_trial_of_all():
             return found
 
         totals = all_totals(0)
-        best = personal_data.best_spans(n, spans, scores)
+        best = personal_data.best_spans(n, [(spans, scores)])
         place = {s: k for k, s in enumerate(spans)}
         assert abs(sum(scores[place[i, j]][kind] for i, j, kind in best) - max(totals)) < 1e-9
         assert abs(personal_data.forward(n, spans, scores)[n] - np.logaddexp.reduce(totals)) < 1e-9
 
 
+def test_long_list_is_found_whole():
+    # A made-up phone list in one line.
+    weights, entry = personal_data.trained(), "555-010-1234, "
+    text = entry * 2_000
+    found = personal_data.all_spans(text, weights)[1]
+    assert found == [(at, at + 12, 3) for at in range(0, len(text), len(entry))]
+
+
+def test_pieces_change_nothing(monkeypatch):
+    random, weights = Random(3), personal_data.trained()
+    lines = [" ".join(personal_data.training_text(random)[0] for _ in range(30)) for _ in range(10)]
+    lines.append("1 2 3 4 (555) 010-1234 jo (at) example dot org, 4111.1111.1111.1111; " * 20)
+    whole = [personal_data.all_spans(text, weights) for text in lines]
+    for tokens in (1, 7, 50):
+        monkeypatch.setattr(personal_data, "PIECE_TOKENS", tokens)
+        assert [personal_data.all_spans(text, weights) for text in lines] == whole
+
+
 def test_documents(spark):
     text = "é mail jo.do@mail.example.org or jo.do (at) example.org, call +1 (017) 555-7713."
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, "from 10.0.0.1 on")]
