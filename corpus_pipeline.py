@@ -27,7 +27,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each near-duplicate group stays."""
-    return simhash.first_of_each_group(docs, simhash.near_duplicates(docs))
+    return simhash.first_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.llm.workers import map_batches
@@ -54,17 +54,20 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text", **more: Column) -> DataFrame:
+    """doc_id and fingerprint (its 64 bits as a long) of every document, and ``more`` strings by name."""
+    names = list(more)
 
     def hashed(batches):
         for batch in batches:
             found = [fingerprint(t, shingle) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits, *map(batch.column, names)], ["doc_id", "fingerprint", *names])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return map_batches(rows, hashed, "doc_id long, fingerprint long")
+    rows = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *(c.alias(name) for name, c in more.items())
+    )
+    return map_batches(rows, hashed, ", ".join(["doc_id long", "fingerprint long", *(f"{name} string" for name in more)]))
 
 
 def masks(bits: int, flips: int) -> list[int]:
@@ -178,6 +181,17 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def least_of_groups(rows: DataFrame, key: Column, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` of ``rows`` and the ``least`` key among the rows of its whole group."""
+    prints = checkpointed(rows.groupBy("fingerprint").agg(F.min(key).alias("first")))
+    roots = components(close_links(prints.select("fingerprint"), prints.count(), max_distance))
+    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    least = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("least")))
+    return rooted.join(least, "root").select("fingerprint", "least")
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 4, max_distance: int = 4, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -188,25 +202,29 @@ def near_duplicates(
     Rows without an id get their group's id, which is null if no row of it has one.
     """
     rows = checkpointed(fingerprints(docs, shingle, doc_id, text))
-    prints = checkpointed(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(close_links(prints.select("fingerprint"), prints.count(), max_distance))
-    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    least = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return rows.join(least_of_groups(rows, F.col("doc_id"), max_distance), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id")
     )
 
 
-def first_of_each_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those whose group has a lesser id.
+def first_of_each_group(
+    docs: DataFrame, shingle: int = 4, max_distance: int = 4, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Exactly one row of each group of near-duplicates, with all its columns.
 
-    Rows without an id stay, as none of them can be named.  Where rows repeat
-    with one id and text, one of them stays.
+    The row with the least id stays, one without an id only if none has one.  Ids may
+    repeat: rows are told apart by id and text, and of equal ones any stays.
     """
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id))
-    kept = docs.join(copies, doc_id, "left_anti")
-    named = groups.where("doc_id = component_id").agg(F.count("*"), F.count_distinct("doc_id")).first()
-    return kept if named[0] == named[1] else kept.dropDuplicates([doc_id, text])
+    digest = F.coalesce(F.sha2(F.col(text), 256), F.lit(""))
+    rows = checkpointed(fingerprints(docs, shingle, doc_id, text, digest=digest))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    judged = checkpointed(
+        rows.join(least_of_groups(rows, key, max_distance), "fingerprint").select(
+            F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "fingerprint", key.eqNullSafe(F.col("least")).alias("stays")
+        )
+    )
+    copies = judged.where("NOT stays").select("copy_id", "copy_digest")
+    kept = docs.join(copies, docs[doc_id].cast("long").eqNullSafe(copies.copy_id) & (digest == copies.copy_digest), "left_anti")
+    # All rows that stay in a group have one id and text, and so one fingerprint.
+    stay = judged.where("stays").agg(F.count("*"), F.count_distinct("fingerprint")).first()
+    return kept if stay[0] == stay[1] else kept.dropDuplicates([doc_id, text])

@@ -78,12 +78,20 @@ def test_documents(spark):
     groups = simhash.near_duplicates(docs)
     assert sorted((r.doc_id or 0, r.component_id) for r in groups.collect()) == [(0, 2), (0, 4), (2, 2), (2, 2), (4, 4), (5, 2), (7, 4), (9, 9)]
     assert {r.fingerprint for r in groups.where("component_id = 4").collect()} == {"0" * 16}
-    kept = simhash.first_of_each_group(docs, groups)
+    kept = simhash.first_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 2, 4, 9]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [2, 4, 9]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_group_keeps_one_row(spark):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(12)) for name in "abcd")
+    # Ids repeat over different texts, and some rows have none.
+    rows = [(1, first), (2, first.upper()), (2, second), (3, third), (3, third.upper()), (3, third), (None, fourth), (None, fourth), (None, fourth.upper()), (None, second)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, fourth), (1, first), (2, second), (3, third)]
+
+
 def test_groups_of_a_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = sorted((r.doc_id, r.text) for r in docs.collect())
