@@ -11,7 +11,19 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwise.llm import decontamination, html_text, line_quality, packing, personal_data, simhash, token_files, url_rules, web_archive
+from fleetwise.llm import (
+    decontamination,
+    fill_in_middle,
+    html_text,
+    line_quality,
+    packing,
+    personal_data,
+    ranked_search,
+    simhash,
+    token_files,
+    url_rules,
+    web_archive,
+)
 from fleetwise.sources.store import work_location
 
 # Verdict, then host and path; a rule holds for its host's subdomains too.
@@ -79,3 +91,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.personal_data(table(spark, source_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all documents in frames, cut them for fill-in-the-middle training and rebuild them from the result."""
+    path = work_location(spark, "framed_documents")
+    fill_in_middle.store_documents(table(spark, source_dir, "documents"), path)
+    return fill_in_middle.with_digests(fill_in_middle.cut_documents(fill_in_middle.read_documents(spark, path)))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
