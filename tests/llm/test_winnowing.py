@@ -24,8 +24,9 @@ def test_equals_plain_search(spark, gram, window):
     random = Random(5)
     texts = ["", " \n", "One", "a b c", None, "x " * 50, "é ñ\tÉ\n\nlast"] + [" ".join(random.choices("abcdefgh", k=n)) for n in (5, 12, 13, 40, 200)]
     rows = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], "doc_id int, text string, words string")
-    found = winnowing.with_fingerprint(rows, "text", "marks", gram, window)
-    assert found.columns == ["doc_id", "text", "words", "marks"]
+    found = winnowing.with_fingerprint(rows, "text", "kept", gram, window)
+    assert found.columns == ["doc_id", "text", "words", "kept"]
+    found = found.withColumns({"at": winnowing.positions(F.col("kept")), "hash": winnowing.hashes(F.col("kept"))})
     runs = {}
     for i, text in enumerate(texts):
         words = (text or "").lower().split()
@@ -38,7 +39,8 @@ def test_equals_plain_search(spark, gram, window):
         hashes.setdefault(r.doc_id, {})[r.at] = r.h
     for row in found.collect():
         grams = [h for _, h in sorted(hashes.get(row.doc_id, {}).items())]
-        assert [(m.position, m.gram) for m in row.marks] == [(at, grams[at]) for at in kept_positions(grams, window)]
+        assert row.at == (at := kept_positions(grams, window))
+        assert row.hash == [(grams[i] % 2**64 >> 32) - 2**31 for i in at]
 
 
 def test_shared_passages_are_found(spark):
@@ -49,7 +51,7 @@ def test_shared_passages_are_found(spark):
     rows = spark.createDataFrame([(text(shared), text(shared), text([])) for _ in range(50)], "one string, other string, apart string")
     for name in ("one", "other", "apart"):
         rows = winnowing.with_fingerprint(rows, name, f"{name}_marks")
-    alike = rows.select(*[winnowing.likeness(F.col("one_marks"), F.col(f"{name}_marks")) for name in ("other", "apart", "one")]).collect()
+    alike = rows.select(*[winnowing.likeness(winnowing.hashes(F.col("one_marks")), winnowing.hashes(F.col(f"{name}_marks"))) for name in ("other", "apart", "one")]).collect()
     assert all(0 < a < 1 and b == 0 and c == 1 for a, b, c in alike)
 
 
@@ -57,4 +59,5 @@ def test_text_form(spark):
     rows = winnowing.with_fingerprint(spark.createDataFrame([("a b",), (None,)], "text string"), "text", "marks")
     found = [r[0] for r in rows.select(winnowing.as_text(F.col("marks"))).collect()]
     assert found[0].startswith("0:") and found[1] == ""
-    assert rows.select(winnowing.likeness(F.col("marks"), F.array().cast(rows.schema["marks"].dataType))).collect() == [(0.0,), (1.0,)]
+    none = F.array().cast("array<int>")
+    assert rows.select(winnowing.likeness(winnowing.hashes(F.col("marks")), none)).collect() == [(0.0,), (1.0,)]
