@@ -265,18 +265,24 @@ def ingest_delivery_events(spark: SparkSession, source_dir: str, target: str | N
     """Type the raw tracking feed, quarantine bad rows and return the typed messages."""
     from fleetwise.plans.feeds import EventStore
 
-    store = EventStore(spark, _target(spark, "ingest_delivery_events", target))
+    store = EventStore(spark, _target(spark, "ingest_delivery_events", target), keep=())
     store.merge_raw(_tables(spark, source_dir).delivery_events)
     return store.messages()
 
 
 def upsert_delivery_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the feed's new messages into the stored ones and return the current state."""
-    from fleetwise.plans.feeds import EventStore
+    """Merge the feed, past years first, into the stored events and return their current state."""
+    from fleetwise.plans.feeds import EventStore, merge_history
 
-    store = EventStore(spark, _target(spark, "upsert_delivery_events", target))
-    store.merge_raw(_tables(spark, source_dir).delivery_events)
-    return store.current()
+    return merge_history(EventStore(spark, _target(spark, "upsert_delivery_events", target)), _tables(spark, source_dir).delivery_events).current()
+
+
+def monthly_trend_revisions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the feed, past years first, and return how late messages changed each published month."""
+    from fleetwise.plans.feeds import EventStore, merge_history
+
+    store = EventStore(spark, _target(spark, "monthly_trend_revisions", target), keep=("month_changes",))
+    return service.monthly_trend_revisions(merge_history(store, _tables(spark, source_dir).delivery_events).month_changes())
 
 
 def ingest_safety_incidents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ current state of an event is its typed version with the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions import labels, times
@@ -91,21 +91,42 @@ def latest_events(typed: DataFrame) -> DataFrame:
     return typed.groupBy("event_id").agg(F.max_by(payload, "recorded_at").alias("v")).select("event_id", "v.*")
 
 
-def current_events(typed: DataFrame) -> DataFrame:
+def current_events(typed: DataFrame, *parts: str) -> DataFrame:
     """Latest version of each event_id plus ``version_count``.
 
     ``typed`` holds distinct messages (``typed_events``).  The latest version
     is picked with ``max_by`` in one aggregation keyed on ``event_id``; the
     version count is the number of distinct ``recorded_at`` values seen.
+    ``parts`` are further columns, equal in all versions of an event, to keep.
     """
     payload = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
     return (
-        typed.groupBy("event_id")
+        typed.groupBy("event_id", *parts)
         .agg(
             F.max_by(payload, "recorded_at").alias("v"),
             F.count("recorded_at").alias("version_count"),
         )
-        .select("event_id", *[F.col(f"v.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"], "version_count")
+        .select("event_id", *[F.col(f"v.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"], "version_count", *parts)
+    )
+
+
+def month_changes(typed: DataFrame, *parts: str) -> DataFrame:
+    """How messages of each arrival month changed the deliveries counted for each report month.
+
+    An event counts for the month of its actual time, as its latest version so far has
+    it.  A later version takes back what the one before gave, so changes can be negative.
+    Changes of separate sets of events add up.
+    """
+    state = F.struct(
+        (F.col("event_type") == "Delivery").alias("counts"), times.report_month(F.col("actual_datetime")).alias("month"), flagged_true().alias("on_time")
+    )
+    # Versions that another of the same month replaced leave no trace.
+    months = typed.groupBy("event_id", times.report_month(F.col("recorded_at")).alias("arrival_month"), *parts).agg(F.max_by(state, "recorded_at").alias("now"))
+    before = F.lag("now").over(Window.partitionBy("event_id").orderBy("arrival_month"))
+    steps = F.array(F.struct(F.col("now").alias("state"), F.lit(1).alias("sign")), F.struct(F.col("before").alias("state"), F.lit(-1).alias("sign")))
+    moves = months.withColumn("before", before).select("arrival_month", *parts, F.inline(steps)).where("state.counts")
+    return moves.groupBy(F.col("state.month").alias("report_month"), "arrival_month", *parts).agg(
+        F.sum("sign").alias("deliveries_change"), F.sum(F.col("sign") * F.col("state.on_time")).alias("on_time_change")
     )
 
 

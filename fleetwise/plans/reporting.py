@@ -11,17 +11,16 @@ the original view comes last, after the large shuffles.
 
 from __future__ import annotations
 
-import uuid
 from copy import copy
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.functions import labels, times
 from fleetwise.operators.events import deliveries
 from fleetwise.plans import finance, fleet, risk
-from fleetwise.sources.store import move_folder
+from fleetwise.sources.store import finished_folders, next_folder
 from fleetwise.sources.tables import FleetTables
 
 TRIP_MEASURES = (
@@ -162,18 +161,22 @@ def pivot_report(tables: FleetTables, as_of: str | datetime | None = None) -> Da
 
 
 def export_delivery_master(tables: FleetTables, root: str, as_of: str | datetime | None = None) -> DataFrame:
-    """Write the per-delivery master dataset to ``<root>/current``, parted by activity year; return it read back.
+    """Write the per-delivery master dataset under ``root``, parted by activity year; return it read back.
 
-    The export is written aside and moved into place as a whole, so ``current``
-    always holds one complete export.  The one before it is kept as
-    ``<root>/replaced-<id>``.
+    Each export has a numbered folder of its own, which counts once it is complete: the
+    next reader then finds it in place of the one before.  Older ones stay.
     """
     master = master_dataset_per_delivery(tables, as_of)
-    run = uuid.uuid4().hex
-    new, current = f"{root.rstrip('/')}/_new-{run}", f"{root.rstrip('/')}/current"
     # Range-partitioning on (year, event) gives each task one or two year
     # folders while splitting every year across many tasks.
-    master.repartitionByRange("activity_year", "event_id").write.partitionBy("activity_year").parquet(new)
-    move_folder(tables.spark, current, f"{root.rstrip('/')}/replaced-{run}")
-    move_folder(tables.spark, new, current)
-    return tables.spark.read.schema(master.schema).parquet(current).select(*master.columns)
+    parted = master.repartitionByRange("activity_year", "event_id").write.partitionBy("activity_year")
+    parted.parquet(next_folder(tables.spark, root.rstrip("/")))
+    return tables.spark.read.schema(master.schema).parquet(current_export(tables.spark, root)).select(*master.columns)
+
+
+def current_export(spark: SparkSession, root: str) -> str:
+    """The folder of the latest complete export under ``root``."""
+    folders = finished_folders(spark, root.rstrip("/"))
+    if not folders:
+        raise FileNotFoundError(f"no complete export under {root}")
+    return folders[-1]

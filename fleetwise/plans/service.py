@@ -124,6 +124,25 @@ def month_over_month_growth(current: DataFrame, incidents: DataFrame) -> DataFra
     )
 
 
+def monthly_trend_revisions(changes: DataFrame) -> DataFrame:
+    """Published monthly deliveries as they stood after each month of messages that changed them.
+
+    ``changes`` are those of ``operators.events.month_changes``.
+    """
+    # A few rows for each pair of months.
+    so_far = Window.partitionBy("report_month").orderBy("arrival_month")
+    total = lambda change: F.sum(change).over(so_far)
+    return changes.where("deliveries_change != 0 OR on_time_change != 0").select(
+        "report_month",
+        "arrival_month",
+        "deliveries_change",
+        "on_time_change",
+        total("deliveries_change").alias("deliveries"),
+        total("on_time_change").alias("on_time_deliveries"),
+        rounded_ratio(as_count(total("on_time_change")) * 100, as_count(total("deliveries_change")), 2).alias("on_time_delivery_rate"),
+    )
+
+
 def _customer_levels(current: DataFrame, loads: DataFrame, more_than: int) -> DataFrame:
     events = current.join(loads.select("load_id", "customer_id"), "load_id")
     delay = _delay()

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, DatetimeType, StringType
 
 from fleetwise.sources.schemas import SCHEMAS
 
@@ -22,6 +22,11 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Whole dates and times.  A cast alone also takes a year, or a year and month.
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+
+
 def typed_table(df: DataFrame, name: str) -> DataFrame:
     """Columns of table ``name`` with their declared types; a value that does not fit is null."""
     columns = []
@@ -29,23 +34,27 @@ def typed_table(df: DataFrame, name: str) -> DataFrame:
         value = F.col(field.name)
         if isinstance(df.schema[field.name].dataType, StringType) and not isinstance(field.dataType, StringType):
             value = F.trim(value)
+            if isinstance(field.dataType, DatetimeType):
+                shape = value.rlike(TIME_TEXT)
+                value = F.when(shape | value.rlike(DATE_TEXT) if isinstance(field.dataType, DateType) else shape, value)
         columns.append(value.try_cast(field.dataType).alias(field.name))
     return df.select(*columns)
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
     ``fmt`` is ``parquet`` (a file or folder at ``<location>/<name>.parquet``),
     another Spark file format rooted the same way (``<location>/<name>.<fmt>``),
-    or ``table`` for a catalog table ``<location>.<name>``.
+    or ``table`` for a catalog table ``<location>.<name>``.  CSV fields may hold line
+    breaks; without any (``multi_line=False``), Spark can split large files over tasks.
     """
     if fmt == "table":
         df = spark.table(f"{location}.{name}")
         return typed_table(df, name)
     path = f"{location.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        text = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+        text = spark.read.option("header", "true").option("escape", '"').option("multiLine", multi_line).csv(path)
         return typed_table(text, name)
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
 

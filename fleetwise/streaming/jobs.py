@@ -3,9 +3,9 @@
 Every job follows one pattern.  Spark's checkpoint records which input files each
 micro-batch consumed; the batch function adds what is new to stored tables that
 hold each message once, so a batch that Spark runs again after a stop or failure
-adds only what is missing.  A batch costs what it brings: nothing stored is
-rewritten.  Reports resolve corrections when they are read.  There is no
-watermark, because corrections may arrive days late and still count.
+adds only what is missing.  The current state of events is stored too, and a batch
+updates only the months that it touches.  There is no watermark, because
+corrections may arrive days late and still count.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructField, Stru
 
 from fleetwise.functions import times
 from fleetwise.functions.numeric import as_count, rounded_ratio
-from fleetwise.operators.events import deliveries, latest_events, typed_rows
+from fleetwise.operators.events import deliveries, typed_rows
 from fleetwise.plans.feeds import EventStore, FuelStore
 from fleetwise.sources.store import GrowingTable, checkpoint_root, read_written
 
@@ -34,9 +34,9 @@ def run_stream(feed: DataFrame, root: str, process: Callable[[DataFrame, int], N
     return query
 
 
-def ingested_events(spark: SparkSession, feed: DataFrame, root: str) -> EventStore:
+def ingested_events(spark: SparkSession, feed: DataFrame, root: str, keep: tuple[str, ...] = ("current",)) -> EventStore:
     """The event store under ``root`` after all of the feed has been merged into it."""
-    store = EventStore(spark, f"{root}/events")
+    store = EventStore(spark, f"{root}/events", keep)
     run_stream(feed, root, lambda batch, _: store.merge_raw(batch) and None)
     return store
 
@@ -48,7 +48,7 @@ def stream_delivery_events(spark: SparkSession, feed: DataFrame, root: str) -> D
 
 def stream_on_time_rate_hourly(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Deliveries and on-time share per scheduled hour, from the latest event versions."""
-    current = deliveries(latest_events(ingested_events(spark, feed, root).messages()))
+    current = deliveries(ingested_events(spark, feed, root).current())
     counts = current.groupBy(F.date_trunc("hour", "scheduled_datetime").cast("timestamp_ntz").alias("window_start")).agg(
         F.count("*").alias("deliveries"), F.count_if(F.col("on_time_flag") == "True").alias("on_time")
     )
@@ -64,7 +64,7 @@ def stream_on_time_rate_hourly(spark: SparkSession, feed: DataFrame, root: str)
 def stream_event_arrival_lag(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Messages per arrival day and how many arrived more than a day after the stop."""
     lag = times.seconds_between(F.col("actual_datetime"), F.col("recorded_at"))
-    days = ingested_events(spark, feed, root).messages().groupBy(F.to_date("recorded_at").alias("arrival_date"))
+    days = ingested_events(spark, feed, root, ()).messages().groupBy(F.to_date("recorded_at").alias("arrival_date"))
     return days.agg(
         F.count("*").alias("messages"),
         F.count("actual_datetime").alias("with_actual"),
@@ -103,7 +103,7 @@ def stream_late_delivery_alerts(spark: SparkSession, feed: DataFrame, root: str,
 
 def stream_open_loads_by_customer(spark: SparkSession, feed: DataFrame, loads: DataFrame, root: str) -> DataFrame:
     """Loads picked up but not delivered, per customer, from the latest event versions."""
-    return open_loads_by_customer(latest_events(ingested_events(spark, feed, root).messages()), loads)
+    return open_loads_by_customer(ingested_events(spark, feed, root).current(), loads)
 
 
 def open_loads_by_customer(current: DataFrame, loads: DataFrame) -> DataFrame:
@@ -145,10 +145,9 @@ def stream_fuel_spend_by_truck_day(spark: SparkSession, feed: DataFrame, root: s
 
     def process(batch: DataFrame, number: int) -> None:
         fuel.merge(batch)
-        first, last = batch.agg(F.min("purchase_time"), F.max("purchase_time")).first()
         # Only the days that the batch spans are read again.
-        near = fuel.read().where(F.to_date("purchase_time").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
-        near = near.where(F.col("purchase_time") >= F.date_trunc("day", F.lit(first)).cast("timestamp_ntz"))
+        first, last = batch.agg(F.to_date(F.min("purchase_time")), F.date_add(F.max("purchase_time"), 1)).first()
+        near = fuel.read().where(F.col("purchase_time").between(*[F.lit(day).cast("timestamp_ntz") for day in (first, last)]))
         totals = near.groupBy("truck_id", day).agg(
             F.count("*").alias("purchases"),
             F.coalesce(F.sum("gallons"), F.lit(0)).cast("decimal(22,2)").alias("gallons"),

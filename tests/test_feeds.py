@@ -9,8 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetwise import jobs
+from fleetwise.operators.events import EVENT_COLUMNS
 from fleetwise.plans import reference_sql
-from fleetwise.plans.feeds import EventStore, FuelStore, SchemaMismatch, check_table_files
+from fleetwise.plans.feeds import EventStore, FuelStore, IncidentStore, SchemaMismatch, check_table_files
+from fleetwise.plans.reporting import current_export
 from fleetwise.plans.runs import REPORT_NAMES, run_fleet_reports
 from fleetwise.sources.tables import FleetTables
 from fleetwise.streaming import feeds as stream_feeds
@@ -67,6 +69,54 @@ def test_new_rows_of_a_second_run_count(spark, odd_dir, scratch, name, table, sp
     assert same_rows(rows(second), whole) is None
 
 
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+@pytest.mark.parametrize("name", ["dedupe_fuel_purchases", "ingest_delivery_events", "ingest_safety_incidents"])
+def test_merging_again_changes_nothing_in_any_time_zone(spark, odd_dir, scratch, name, zone):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        first = rows(getattr(jobs, name)(spark, odd_dir, target=scratch))
+        assert same_rows(rows(getattr(jobs, name)(spark, odd_dir, target=scratch)), first) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_incident_sent_again_with_another_date_stays_one_row(spark, odd_dir, scratch):
+    incidents = FleetTables(spark, odd_dir).safety_incidents.where("incident_date LIKE '2024-%:%'")
+    store = IncidentStore(spark, scratch)
+    store.merge(incidents)
+    count = store.read().count()
+    store.merge(incidents.withColumn("incident_date", F.lit("2022-03-04 05:06:07")))
+    assert count and store.read().count() == store.read().select("incident_id").distinct().count() == count
+
+
+def test_a_batch_updates_only_the_months_that_it_touches(spark, sf0001, scratch):
+    raw = FleetTables(spark, sf0001).delivery_events
+    store = EventStore(spark, scratch)
+    store.merge_raw(raw.where("recorded_at < timestamp_ntz'2024-06-01'"))
+    before = store.kept["current"].parts()
+    store.merge_raw(raw.where("recorded_at >= timestamp_ntz'2024-06-01'"))
+    after = store.kept["current"].parts()
+    assert {m for m, folder in after.items() if before.get(m) != folder} == {m for m in after if m >= "2024-06"}
+    assert before["2022-01"] == after["2022-01"]
+
+
+def test_event_moved_to_another_month_stays_one_event(spark, scratch):
+    # Made-up tracking messages: the stop is put off to the next month, then reported done.
+    message = lambda month, actual, flag, day: spark.sql(
+        f"SELECT 1L, 10L, 20L, 'Delivery', '2024-0{month}-28 10:00:00', {actual}, '{flag}', TIMESTAMP_NTZ '2024-0{month}-{day} 00:00:00'"
+    ).toDF(*EVENT_COLUMNS)
+    first, second, third = message(1, "NULL", "False", 28), message(2, "NULL", "False", 27), message(2, "'2024-02-28 09:00:00'", "True", 29)
+    for number, batches in enumerate(([first, second, third], [third, first, second], [first.union(second).union(third)])):
+        store = EventStore(spark, f"{scratch}/{number}", keep=("current", "month_changes"))
+        for batch in batches:
+            store.merge_raw(batch)
+        (row,) = store.current().collect()
+        assert (row.on_time_flag, row.version_count) == ("True", 3)
+        changes = sorted(map(tuple, store.month_changes().where("deliveries_change != 0 OR on_time_change != 0").collect()), key=str)
+        assert changes == [("2024-02", "2024-02", 1, 1), (None, "2024-01", 1, 0), (None, "2024-02", -1, 0)]
+
+
 def test_late_message_keeps_newer_version(spark, scratch):
     # Made-up tracking messages for one event: a correction, then a late original.
     names = ["event_id", "load_id", "trip_id", "event_type", "scheduled_datetime", "actual_datetime", "on_time_flag", "recorded_at"]
@@ -190,8 +240,14 @@ def test_report_run_resumes(spark, sf0001, scratch):
     assert len(rows(finished)) == len(REPORT_NAMES)
 
 
-def test_export_twice_keeps_one_copy(spark, sf0001, scratch):
+def test_readers_find_the_latest_complete_export(spark, sf0001, scratch):
+    with pytest.raises(FileNotFoundError):
+        current_export(spark, scratch)
     first = jobs.export_delivery_master(spark, sf0001, target=scratch).count()
+    found = current_export(spark, scratch)
+    # An export that is still being written, or was stopped, has no mark of success.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/000000002")
+    assert current_export(spark, scratch) == found
     second = jobs.export_delivery_master(spark, sf0001, target=scratch)
-    assert spark.read.parquet(f"{scratch}/current").count() == second.count()
+    assert current_export(spark, scratch).endswith("000000003")
     assert second.count() == first == jobs.master_dataset_per_delivery(spark, sf0001).count()
