@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwise.plans import finance, fleet, insights, kpis, operations, reporting, risk, service
+from fleetwise.plans import finance, fleet, insights, kpis, operations, patterns, reporting, risk, service
 from fleetwise.sources.tables import FleetTables
 
 AsOf = str | datetime | None
@@ -368,6 +368,13 @@ def stream_late_delivery_alerts(
     return stream.stream_late_delivery_alerts(spark, feed, root, threshold_minutes)
 
 
+def stream_stalled_load_alerts(spark: SparkSession, source_dir: str, target: str | None = None, wait_hours: int = 96) -> DataFrame:
+    from fleetwise.streaming import feeds, jobs as stream
+
+    root = _target(spark, "stream_stalled_load_alerts", target)
+    return stream.stream_stalled_load_alerts(spark, feeds.read_feed(spark, source_dir, "delivery_events"), root, wait_hours)
+
+
 def stream_open_loads_by_customer(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     from fleetwise.streaming import feeds, jobs as stream
 
@@ -518,3 +525,37 @@ def import_repair_csv(spark: SparkSession, source_dir: str, target: str | None =
     store = RepairLineStore(spark, _target(spark, "import_repair_csv", target))
     store.merge(_tables(spark, source_dir).table("repair_csv_lines"))
     return store.read()
+
+
+def incidents_by_duty_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fleetwise.plans.feeds import typed_incidents
+
+    t = _tables(spark, source_dir)
+    return operations.incidents_by_duty_status(typed_incidents(t.safety_incidents)[0].dropDuplicates(["incident_id"]), t.table("duty_logs"))
+
+
+def peak_loads_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return operations.peak_loads_by_region_month(t.current_events, t.loads, t.routes)
+
+
+# Patterns -----------------------------------------------------------------------------------
+
+
+def major_repair_survival_by_make(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return patterns.major_repair_survival_by_make(t.trucks, t.repairs, as_of)
+
+
+def late_delivery_conditions(spark: SparkSession, source_dir: str, as_of: AsOf = None, min_share: str = "0.01") -> DataFrame:
+    return patterns.late_delivery_conditions(_tables(spark, source_dir), as_of, min_share)
+
+
+def route_delay_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return patterns.route_delay_shifts(t.current_events, t.loads, t.routes)
+
+
+def customer_service_margins(spark: SparkSession, source_dir: str, more_than: int = 5) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return patterns.customer_service_margins(t.current_events, t.loads, more_than)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructField, Stru
 from fleetwise.functions import times
 from fleetwise.functions.numeric import as_count, rounded_ratio
 from fleetwise.operators.events import deliveries, typed_rows
-from fleetwise.plans.feeds import EventStore, FuelStore
+from fleetwise.plans.feeds import TYPED_EVENT_SCHEMA, EventStore, FuelStore
 from fleetwise.sources.store import GrowingTable, checkpoint_root, read_written
 
 
@@ -101,6 +101,47 @@ def stream_late_delivery_alerts(spark: SparkSession, feed: DataFrame, root: str,
     return alerts.read().groupBy("event_id").agg(alert.alias("a")).select("event_id", "a.*")
 
 
+STOP_SCHEMA = StructType([f for f in TYPED_EVENT_SCHEMA.fields if f.name not in ("scheduled_datetime", "on_time_flag")])
+STALLED_SCHEMA = StructType(
+    [StructField("load_id", LongType()), StructField("trip_id", LongType()), StructField("pickup_time", TimestampNTZType()), StructField("alert_at", TimestampNTZType())]
+)
+CLOCK_SCHEMA = StructType([StructField("batch", LongType()), StructField("recorded_at", TimestampNTZType())])
+
+
+def stream_stalled_load_alerts(spark: SparkSession, feed: DataFrame, root: str, wait_hours: int = 96) -> DataFrame:
+    """One alert per load picked up but not reported delivered ``wait_hours`` later.
+
+    The clock is the latest arrival of a message so far.  A batch looks only at loads
+    whose time can have run out since the batch before, and an alert once stored stays.
+    """
+    stops = GrowingTable(spark, f"{root}/stops", STOP_SCHEMA, ("event_id", "recorded_at"), "recorded_at")
+    alerts = GrowingTable(spark, f"{root}/alerts", STALLED_SCHEMA, ("load_id",))
+    wait = F.make_dt_interval(hours=F.lit(wait_hours))
+
+    def process(batch: DataFrame, number: int) -> None:
+        typed = typed_rows(batch)
+        stops.merge(typed.where("event_type IN ('Pickup', 'Delivery') AND actual_datetime IS NOT NULL").select(*STOP_SCHEMA.names))
+        typed.agg(F.lit(number).cast("long").alias("batch"), F.max("recorded_at").alias("recorded_at")).write.mode("append").parquet(f"{root}/clock")
+        clock = read_written(spark, f"{root}/clock", CLOCK_SCHEMA).where(F.col("batch") <= number)
+        # As text, so that times without a zone stay as they are.
+        before, now = clock.agg(
+            F.max(F.when(F.col("batch") < number, F.col("recorded_at"))).cast("string"), F.max("recorded_at").cast("string")
+        ).first()
+        before, now = (F.lit(time).cast("timestamp_ntz") for time in (before, now))
+        pickup, told = F.col("event_type") == "Pickup", stops.read()
+        due = told.where(pickup & (before.isNull() | (F.col("recorded_at") >= before) | (F.col("actual_datetime") >= before - wait)))
+        first = F.struct("recorded_at", "event_id", "trip_id", "actual_datetime")
+        loads = told.join(due.select("load_id").distinct(), "load_id", "left_semi").groupBy("load_id").agg(
+            F.min(F.when(pickup, first)).alias("pickup"), F.min(F.when(~pickup, F.col("recorded_at"))).alias("delivered")
+        )
+        alert = F.greatest(F.col("pickup.actual_datetime") + wait, F.col("pickup.recorded_at"))
+        loads = loads.select("load_id", "pickup.trip_id", F.col("pickup.actual_datetime").alias("pickup_time"), alert.alias("alert_at"), "delivered")
+        alerts.merge(loads.where((F.col("alert_at") <= now) & (F.col("delivered").isNull() | (F.col("delivered") > F.col("alert_at")))))
+
+    run_stream(feed, root, process)
+    return alerts.read()
+
+
 def stream_open_loads_by_customer(spark: SparkSession, feed: DataFrame, loads: DataFrame, root: str) -> DataFrame:
     """Loads picked up but not delivered, per customer, from the latest event versions."""
     return open_loads_by_customer(ingested_events(spark, feed, root).current(), loads)

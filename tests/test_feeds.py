@@ -193,6 +193,7 @@ STREAMS = {
     "stream_late_delivery_alerts": "delivery_events",
     "stream_open_loads_by_customer": "delivery_events",
     "stream_fuel_spend_by_truck_day": "fuel_purchases",
+    "stream_stalled_load_alerts": "delivery_events",
 }
 
 
