@@ -539,6 +539,16 @@ def peak_loads_by_region_month(spark: SparkSession, source_dir: str) -> DataFram
     return operations.peak_loads_by_region_month(t.current_events, t.loads, t.routes)
 
 
+def inspection_target_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return insights.inspection_target_zones(t.current_events, t.loads, t.trips, t.routes, t.safety_incidents)
+
+
+def retirement_savings_by_model_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return insights.retirement_savings_by_model_year(t.trucks, t.repairs, t.safety_incidents, t.trips)
+
+
 # Patterns -----------------------------------------------------------------------------------
 
 

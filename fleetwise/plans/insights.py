@@ -7,9 +7,10 @@ violations concentrate, and how drivers and trucks use their hours.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions import labels, times
@@ -329,3 +330,88 @@ def driver_hours_compliance(trips: DataFrame) -> DataFrame:
         (F.col("on_duty_7") > ON_DUTY_LIMIT_7_DAYS).alias("over_7_day_limit"),
         (F.col("on_duty_8") > ON_DUTY_LIMIT_8_DAYS).alias("over_8_day_limit"),
     )
+
+
+def log_factorial(n: Column) -> Column:
+    """The natural logarithm of n!, to some 12 digits."""
+    x = n.cast("double")
+    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return F.when(n <= 20, F.log(F.factorial(F.least(n, F.lit(20)).cast("int")).cast("double"))).otherwise(series)
+
+
+def poisson_at_least(count: Column, mean: Column) -> Column:
+    """The probability that a Poisson variable with this mean is at least ``count``.
+
+    Only numbers within some 12 standard deviations are added up; the rest adds nothing to 12 digits.
+    """
+    reach = F.ceil(12 * F.sqrt(mean) + 60)
+    chance = lambda first, last: F.aggregate(
+        F.sequence(first, last), F.lit(0.0), lambda total, n: total + F.exp(n * F.log(mean) - mean - log_factorial(n))
+    )
+    below = F.when(count > 0, chance(F.greatest(F.lit(0).cast("long"), F.least(F.floor(mean) - reach, count - 1)), count - 1)).otherwise(0.0)
+    return F.when(mean > 0, F.when(count > mean, chance(count, count + reach)).otherwise(1 - below)).otherwise(F.when(count > 0, 0.0).otherwise(1.0))
+
+
+def inspection_target_zones(
+    current: DataFrame, loads: DataFrame, trips: DataFrame, routes: DataFrame, incidents: DataFrame, false_discoveries: float = 0.05
+) -> DataFrame:
+    """Destination cities with their DOT violations, and those that have more than chance explains.
+
+    Chance spreads violations evenly over trips.  Targets are chosen by the Benjamini-Hochberg
+    procedure, so that no more than ``false_discoveries`` of them are expected to be chance.
+    """
+    zone = ["region", "destination_city"]
+    lanes = routes.select("route_id", "region", labels.city_key(F.col("destination_city")).alias("destination_city"))
+    named = deliveries(current).select("load_id", "trip_id").join(loads.select("load_id", "route_id"), "load_id").select("route_id", "trip_id").distinct()
+    run = named.join(lanes, "route_id").select(*zone, "trip_id").distinct().join(trips.select("trip_id"), "trip_id", "left_semi")
+    violations = incidents.where(labels.is_incident_type(F.col("incident_type"), "DOT Violation")).groupBy("route_id").agg(
+        F.count("*").alias("n"), F.sum("incident_cost").alias("cost")
+    )
+    found = violations.join(lanes, "route_id").groupBy(*zone).agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
+    zones = run.groupBy(*zone).agg(F.count("*").alias("trips")).join(found, zone, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    # One row for each destination city.
+    whole = Window.partitionBy()
+    expected = F.col("trips") * F.sum("n").over(whole) / F.sum("trips").over(whole)
+    exact = rounded_ratio(as_count(F.col("trips")) * F.sum("n").over(whole), as_count(F.sum("trips").over(whole)), 4)
+    judged = zones.withColumns({"expected": expected, "expected_violations": exact}).withColumn("chance", poisson_at_least(F.col("n"), F.col("expected")))
+    place = F.count("*").over(Window.orderBy("chance").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    judged = judged.withColumn("passes", F.col("chance") <= place / F.count("*").over(whole) * false_discoveries)
+    limit = F.max(F.when(F.col("passes"), F.col("chance"))).over(whole)
+    return judged.select(
+        *zone,
+        "trips",
+        F.col("n").alias("dot_violations"),
+        F.coalesce(F.col("cost").cast("double"), F.lit(0.0)).alias("violation_cost"),
+        "expected_violations",
+        F.round("chance", 6).alias("chance_probability"),
+        F.coalesce(F.col("chance") <= limit, F.lit(False)).alias("is_target"),
+    )
+
+
+def retirement_savings_by_model_year(trucks: DataFrame, repairs: DataFrame, incidents: DataFrame, trips: DataFrame) -> DataFrame:
+    """What retiring all trucks up to each model year would save if newer ones ran their miles at their own cost."""
+    damage = incidents.where(labels.is_incident_type(F.col("incident_type"), "Equipment Damage"))
+    spent = known_truck_repairs(repairs).select("truck_id", F.col("total_cost").alias("cost")).union(damage.select("truck_id", "incident_cost"))
+    spent = spent.groupBy("truck_id").agg(F.sum("cost").alias("cost"))
+    driven = trips.groupBy("truck_id").agg(F.sum("actual_distance_miles").alias("miles"))
+    listed = trucks.where("model_year IS NOT NULL").select("truck_id", "model_year").join(spent, "truck_id", "left").join(driven, "truck_id", "left")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(18,2)").alias(column)
+    years = listed.groupBy("model_year").agg(F.count("*").alias("trucks"), total("cost"), total("miles"))
+    # One row for each model year.
+    older = Window.orderBy("model_year")
+    newer = older.rowsBetween(1, Window.unboundedFollowing)
+    sums = years.select(
+        "model_year",
+        F.sum("trucks").over(older).alias("trucks_retired"),
+        *[F.sum(c).over(older).cast("decimal(18,2)").alias(f"retired_{c}") for c in ("cost", "miles")],
+        *[F.sum(c).over(newer).cast("decimal(18,2)").alias(f"kept_{c}") for c in ("cost", "miles")],
+    )
+    saved = F.col("retired_cost") * F.col("kept_miles") - F.col("retired_miles") * F.col("kept_cost")
+    return sums.select(
+        "model_year",
+        "trucks_retired",
+        F.col("retired_cost").cast("double").alias("retired_cost"),
+        F.col("retired_miles").cast("double").alias("retired_miles"),
+        rounded_ratio(F.col("kept_cost"), F.col("kept_miles"), 4).alias("kept_cost_per_mile"),
+        rounded_ratio(saved, F.col("kept_miles"), 2).alias("savings"),
+    )

@@ -49,6 +49,11 @@ def major_repair_survival_by_make(
     return steps.select("make", "since", "days", "runs", "ended", F.product(1 - F.col("ended") / F.col("runs")).over(group).alias("share_running"))
 
 
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt by ``key`` over all tasks, however small they are, for work that is long for its input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 CONDITIONS = ("time_of_day_risk", "driver_risk", "truck_risk", "route_distance_risk", "seasonal_risk", "region", "make")
 
 
@@ -141,7 +146,7 @@ def route_delay_shifts(current: DataFrame, loads: DataFrame, routes: DataFrame)
         )
 
     # A route has one row a month.
-    found = months.groupBy("route_id").applyInArrow(periods, "route_id long, period int, first_month string, last_month string, deliveries long, total long")
+    found = dealt(months, "route_id").groupBy("route_id").applyInArrow(periods, "route_id long, period int, first_month string, last_month string, deliveries long, total long")
     before = lambda column: as_count(F.lag(column).over(Window.partitionBy("route_id").orderBy("period")))
     n, total = as_count(F.col("deliveries")), as_count(F.col("total"))
     change = (total * before("deliveries") - before("total") * n).cast("decimal(32,0)")
@@ -194,7 +199,7 @@ def customer_service_margins(current: DataFrame, loads: DataFrame, more_than: in
         names = ("pct_low", "pct_high", "delay_low", "delay_high")
         return pa.table({"customer_id": pa.array([customer], pa.int64())} | {c: pa.array([v], pa.float64()) for c, v in zip(names, found)})
 
-    found = counts.groupBy("customer_id").applyInArrow(margins, "customer_id long, pct_low double, pct_high double, delay_low double, delay_high double")
+    found = dealt(counts, "customer_id").groupBy("customer_id").applyInArrow(margins, "customer_id long, pct_low double, pct_high double, delay_low double, delay_high double")
     return levels.join(found, "customer_id").select(
         "customer_id", "service_level_pct", "pct_low", "pct_high", "avg_delay_for_customer", "delay_low", "delay_high"
     )

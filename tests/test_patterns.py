@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetwise.operators.asof import with_next, with_state
 from fleetwise.operators.events import EVENT_COLUMNS
-from fleetwise.plans import patterns
+from fleetwise.plans import insights, patterns
 from fleetwise.sources.tables import FleetTables
 
 
@@ -143,3 +143,13 @@ def test_partial_dates_in_text_are_null(spark, scratch):
         out.write("purchase_id,truck_id,purchase_time,gallons,total_cost,station_region\n1,1,2024-05,1,1,TX\n2,1,2024-05-06 07:08:09,1,1,TX\n3,1,2024-05-06,1,1,TX\n")
     times = FleetTables(spark, scratch, fmt="csv").fuel_purchases.select("purchase_id", F.col("purchase_time").cast("string")).collect()
     assert dict(map(tuple, times)) == {1: None, 2: "2024-05-06 07:08:09", 3: None}
+
+
+def test_poisson_chances(spark):
+    from math import exp, lgamma
+
+    plain = lambda k, mean: 1 - sum(exp(i * log(mean) - mean - lgamma(i + 1)) for i in range(k)) if mean else float(k == 0)
+    cases = [(0, 0.0), (2, 0.0), (0, 3.0), (1, 0.001), (5, 3.2), (3, 9.5), (21, 20.0), (25, 12.0), (900, 1000.0), (1100, 1000.0), (5000, 5000.0)]
+    frame = spark.createDataFrame([(k, mean, n) for n, (k, mean) in enumerate(cases)], "k long, mean double, n int").orderBy("n")
+    found = [r[0] for r in frame.select(insights.poisson_at_least(F.col("k"), F.col("mean"))).collect()]
+    assert found == pytest.approx([plain(*case) for case in cases], abs=1e-8)
