@@ -35,12 +35,42 @@ LIMITS = {
     "maxLength": lambda v, limit: not isinstance(v, str) or len(v) <= limit,
     "minItems": lambda v, limit: not isinstance(v, list) or len(v) >= limit,
     "maxItems": lambda v, limit: not isinstance(v, list) or len(v) <= limit,
-    "enum": lambda v, limit: v in limit,
+    "enum": lambda v, limit: canonical(v) in map(canonical, limit),
 }
-
-
-def fault(value, schema: dict, at: str = "$") -> str | None:
+# What each schema word must have as its value; words in NOTES say nothing about arguments.
+SHAPES = {
+    **{name: "number" for name in ("minimum", "maximum", "minLength", "maxLength", "minItems", "maxItems")},
+    "enum": "array",
+    "required": "array",
+    "properties": "object",
+}
+NOTES = {"title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment"}
+
+
+def schema_fault(schema) -> str | None:
+    """Why a schema can't be used: words that are malformed or that this check doesn't know."""
+    if isinstance(schema, bool):
+        return None
+    if not isinstance(schema, dict):
+        return "no object"
+    for name in sorted(schema.keys() - NOTES):
+        value = schema[name]
+        if name == "type":
+            if not all(isinstance(k, str) and k in TYPES for k in (value if isinstance(value, list) else [value])):
+                return "unknown type"
+        elif name in SHAPES:
+            if not TYPES[SHAPES[name]](value):
+                return f"malformed {name}"
+        elif name not in ("items", "additionalProperties"):
+            return f"{name} is not supported"
+    parts = [*schema.get("properties", {}).values(), schema.get("items", True), schema.get("additionalProperties", True)]
+    return next(filter(None, map(schema_fault, parts)), None)
+
+
+def fault(value, schema: dict | bool, at: str = "$") -> str | None:
     """The first way in which a JSON value breaks a schema, or null if it fits."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(TYPES[k](value) for k in kinds):
@@ -49,41 +79,59 @@ def fault(value, schema: dict, at: str = "$") -> str | None:
         if name in schema and not holds(value, schema[name]):
             return f"{at}: breaks {name}"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name in sorted(value):
-            if name in known:
-                if found := fault(value[name], known[name], f"{at}.{name}"):
-                    return found
-            elif schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{at}.{name}: unknown"
-    if isinstance(value, list) and "items" in schema:
+            if found := fault(value[name], known.get(name, others), f"{at}.{name}"):
+                return found
+    if isinstance(value, list):
         for i, item in enumerate(value):
-            if found := fault(item, schema["items"], f"{at}[{i}]"):
+            if found := fault(item, schema.get("items", True), f"{at}[{i}]"):
                 return found
     return None
 
 
+def plain(value):
+    """A JSON value in which equal numbers are equally written: 1.0 and 1e0 as 1."""
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    if isinstance(value, dict):
+        return {name: plain(v) for name, v in value.items()}
+    return [plain(v) for v in value] if isinstance(value, list) else value
+
+
 def canonical(value) -> str:
     """JSON with sorted names and no white space; characters stand as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 @lru_cache(maxsize=1024)
-def schema_of(text: str) -> dict:
-    return json.loads(text)
+def schema_of(text: str) -> tuple[dict | bool, str | None]:
+    """A parsed schema and why it can't be used."""
+    try:
+        schema = json.loads(text)
+        return schema, schema_fault(schema)
+    except (ValueError, RecursionError):
+        return True, "not JSON"
 
 
 def checked(arguments: str | None, schema: str | None) -> tuple[object, str | None]:
-    """The parsed arguments and what is wrong with them."""
+    """The parsed arguments and what is wrong with them or with their tool's schema."""
     try:
         value = json.loads(arguments or "{}")
-        canonical(value)
+        canonical(value).encode()
+    except UnicodeEncodeError:
+        return arguments, "$: half a character"
     except (ValueError, RecursionError):
         return arguments, "$: not JSON"
-    return value, fault(value, schema_of(schema)) if schema else "unknown tool"
+    if schema is None:
+        return value, "unknown tool"
+    known, unusable = schema_of(schema)
+    return value, f"schema: {unusable}" if unusable else fault(value, known)
 
 
 def call_steps(calls: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from fleetwise.llm import tool_calls
 
 TOOL = '{"type":"object","required":["q"],"properties":{"q":{"type":"string"},"n":{"type":"integer","maximum":5}},"additionalProperties":false}'
@@ -31,6 +33,28 @@ def test_linking(spark):
     assert found.where("conv_id IS NULL").count() == 2
 
 
+@pytest.mark.parametrize(
+    "arguments, schema, error",
+    [
+        (r'{"q":"\ud800"}', TOOL, "$: half a character"), (r'{"q":"\ud83d\ude00"}', TOOL, None), ('{"q":1e999}', TOOL, "$: not JSON"),
+        ('{"q":1}', "{broken", "schema: not JSON"), ('{"q":1}', "true", None), ('{"q":1}', "false", "$: not allowed"), ("1", "[]", "schema: no object"),
+        ("1", '{"type":"date"}', "schema: unknown type"), ("1", '{"type":5}', "schema: unknown type"), ('"x"', '{"pattern":"^a"}', "schema: pattern is not supported"),
+        ("1", '{"minimum":"x"}', "schema: malformed minimum"), ("[1]", '{"items":{"anyOf":[]}}', "schema: anyOf is not supported"),
+        ("[1.0,true]", '{"items":{"enum":[1]}}', "$[1]: breaks enum"), ('{"a":"x"}', '{"additionalProperties":{"type":"null"}}', "$.a: not null"),
+        ("[" * 100_000, TOOL, "$: not JSON"), ('{"q":"x","n":2.0}', '{"title":"t","properties":{"n":{"type":"integer"}}}', None), ("{}", None, "unknown tool"),
+    ],
+)
+def test_odd_arguments_and_schemas(arguments, schema, error):
+    value, found = tool_calls.checked(arguments, schema)
+    assert found == error
+    tool_calls.canonical(value).encode()
+
+
+def test_equal_numbers_have_one_form():
+    forms = {tool_calls.canonical(tool_calls.checked(f'{{"a":[{n}]}}', "true")[0]) for n in ("1", "1.0", "10e-1", "0.1e1")}
+    assert forms == {'{"a":[1]}'} and tool_calls.canonical([-0.0, 0.10, 1e2]) == "[0,0.1,100]"
+
+
 def test_long_chains(spark):
     chain = list(range(300))
     Random(1).shuffle(chain)
