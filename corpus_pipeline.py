@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    return decontamination.without_leaks(docs, decontamination.find_leaks(docs, table(spark, source_dir, "benchmark")))
+    return decontamination.without_leaks(docs, table(spark, source_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
