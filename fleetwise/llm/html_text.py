@@ -2,10 +2,11 @@
 
 A page is a row of text blocks.  A classifier says how much each block looks
 like the article or like what surrounds it (menus, notices, adverts, comments);
-these are the block's capacities to the two terminals.  Neighbouring blocks, and
-blocks of one parent element, are joined by smoothness edges.  The minimum cut
-parts the article from the rest at the least total cost, so a short line amid an
-article stays with it, and a long advert between menus goes with them.
+its log-odds, up to a limit, are the block's capacities to the two terminals.
+Neighbouring blocks, and blocks with a near common ancestor, are joined by
+smoothness edges of the same order.  The minimum cut parts the article from the
+rest at the least total cost, so a short line amid an article stays with it, and
+a sentence between menus goes with them.
 """
 
 from __future__ import annotations
@@ -42,12 +43,20 @@ OTHER_NAMES = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+# A quoted value can hold the sign that ends a tag.
+ATTRIBUTES = re.compile(r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["']))[^>=]*+)*+(?=>)""")
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+")
 MODIFIERS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 LINE_ENDS = ".!?…:;\"'”’»)"
 
-FEATURES = ("bias", "article_tag", "other_tag", "article_name", "other_name", "link_share", "words", "ended", "heading", "item", "copyright")
+FEATURES = (
+    "bias", "article_tag", "other_tag", "article_name", "other_name", "link_share", "words", "ended", "heading", "item", "copyright", "outside",
+)
+# Log-odds beyond this count as this much: no block alone is surer than its surroundings can be.
+SURE = 4.0
+# Ancestors up to which blocks are close in the page's tree, the block's own element included.
+NEAR = 3
 
 
 @dataclass(slots=True)
@@ -55,11 +64,16 @@ class Element:
     """An open element and what it and those around it say about their text."""
 
     tag: str
+    holder: Element | None = None
+    article: bool = False
     article_tag: bool = False
     other_tag: bool = False
     article_name: bool = False
     other_name: bool = False
 
+    def kind(self) -> tuple[bool, ...]:
+        return self.article, self.other_tag, self.article_name, self.other_name
+
 
 @dataclass(slots=True)
 class Block:
@@ -81,17 +95,22 @@ def child(parent: Element, tag: str, attributes: str) -> Element:
         parts = set(names.split())
     else:
         parts = set(NAME_PARTS.findall(MODIFIERS.sub(" ", names)))
-    article_name = parent.article_name or not parts.isdisjoint(ARTICLE_NAMES)
+    named_article = not parts.isdisjoint(ARTICLE_NAMES)
     # The header of an article is part of it.
-    if article_name or parent.article_tag:
+    if named_article or parent.article_name or parent.article_tag:
         parts.discard("header")
-    other = tag in OTHER_TAGS or tag == "header" and not parent.article_tag
+    other_tag = tag in OTHER_TAGS or tag == "header" and not parent.article_tag
+    other_name = not parts.isdisjoint(OTHER_NAMES)
+    # A sidebar or notice within an article is no longer the article, nor is a comment that is one itself.
+    within = not other_tag and not other_name
     return Element(
         tag,
-        parent.article_tag or tag in ARTICLE_TAGS,
-        parent.other_tag or other,
-        article_name,
-        parent.other_name or not parts.isdisjoint(OTHER_NAMES),
+        parent,
+        within and (parent.article or tag == "article"),
+        within and (parent.article_tag or tag in ARTICLE_TAGS),
+        parent.other_tag or other_tag,
+        parent.article_name and within or named_article,
+        parent.other_name or other_name,
     )
 
 
@@ -99,7 +118,7 @@ def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, each with the element that holds it."""
     stack, opened = [Element("")], {}
     found = [Block(stack[0])]
-    at, links, quotes = 0, 0, True
+    at, links = 0, 0
     while at < len(html):
         sign = html.find("<", at)
         if sign < 0:
@@ -121,17 +140,11 @@ def blocks(html: str) -> list[Block]:
                 found[-1].parts.append("<")
                 at = sign + 1
             continue
-        end = html.find(">", tag.end())
+        # A quote that never closes is an ordinary character.
+        whole = ATTRIBUTES.match(html, tag.end())
+        end = whole.end() if whole else html.find(">", tag.end())
         if end < 0:
             break
-        # A quoted value can hold the sign that ends a tag.
-        while quotes and html.count('"', tag.end(), end) % 2:
-            close = html.find('"', end)
-            quotes = close >= 0
-            more = html.find(">", close) if quotes else -1
-            if more < 0:
-                break
-            end = more
         closing, name, attributes = tag[1], tag[2].lower(), html[tag.end() : end]
         at = end + 1
         if name == "a":
@@ -160,13 +173,20 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def features(block: Block, text: str) -> list[float]:
+def texts_of(html: str) -> tuple[list[Block], list[str], list[list[float]]]:
+    """The page's blocks that have text, the texts, and what the classifier sees of them."""
+    found = [(b, t) for b in blocks(html) if b.parts and (t := b.text())]
+    has_article = any(b.parent.article and not b.parent.other_tag and not b.parent.other_name for b, _ in found)
+    return [b for b, _ in found], [t for _, t in found], [features(b, t, has_article) for b, t in found]
+
+
+def features(block: Block, text: str, has_article: bool) -> list[float]:
     """What the classifier sees of a block, in the order of FEATURES."""
     own, words = block.parent, text.count(" ") + 1
     return [
         1.0, own.article_tag, own.other_tag, own.article_name, own.other_name, min(1.0, block.linked / len(text)), min(words, 50) / 10,
         text[-1] in LINE_ENDS, own.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), own.tag in ("li", "td", "th", "dt", "dd"),
-        "©" in text and not own.article_tag,
+        "©" in text and not own.article_tag, has_article and not own.article,
     ]
 
 
@@ -225,22 +245,40 @@ def source_side(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                     break
 
 
-def main_text(html: str, weights: np.ndarray, adjacent: float = 0.5, siblings: float = 0.5) -> str:
+def smoothness(found: list[Block], adjacent: float, related: float) -> list[tuple[int, int, float]]:
+    """Edges between neighbours, and between each block and the last one before it with a near common ancestor.
+
+    The farther up the common ancestor, the weaker the edge.  So is one between blocks
+    whose elements say different things of them.
+    """
+    edges: list[tuple[int, int, float]] = []
+    last: dict[int, int] = {}
+
+    def join(a: int, b: int, weight: float) -> None:
+        edges.append((a, b, weight if found[a].parent.kind() == found[b].parent.kind() else weight / 4))
+
+    for i, block in enumerate(found):
+        if i:
+            join(i - 1, i, adjacent)
+        holder, weight, joined = block.parent, related, False
+        for _ in range(NEAR):
+            if holder is None or holder.tag in PAGE_TAGS or not holder.tag:
+                break
+            if not joined and id(holder) in last:
+                join(last[id(holder)], i, weight)
+                joined = True
+            last[id(holder)] = i
+            holder, weight = holder.holder, weight / 2
+    return edges
+
+
+def main_text(html: str, weights: np.ndarray, adjacent: float = 1.0, related: float = 2.0) -> str:
     """The article's blocks, joined by one space; empty if there is none."""
-    found = [(b, t) for b in blocks(html) if b.parts and (t := b.text())]
+    found, texts, seen = texts_of(html)
     if not found:
         return ""
-    scores = (np.array([features(b, t) for b, t in found], float) @ weights).tolist()
-    edges, last = [], {}
-    for i, (block, _) in enumerate(found):
-        if i:
-            edges.append((i - 1, i, adjacent))
-        # Elements opened one after the other under one parent speak alike.
-        kin = (block.parent.article_tag, block.parent.other_tag, block.parent.article_name, block.parent.other_name, block.parent.tag)
-        if kin in last:
-            edges.append((last[kin], i, siblings))
-        last[kin] = i
-    return " ".join(t for (_, t), main in zip(found, source_side(scores, edges)) if main)
+    scores = np.clip(np.array(seen, float) @ weights, -SURE, SURE).tolist()
+    return " ".join(t for t, main in zip(texts, source_side(scores, smoothness(found, adjacent, related))) if main)
 
 
 # Marks text of made-up pages that is not the article's.
@@ -272,8 +310,13 @@ def training_page(random: Random) -> str:
         lambda: f"<form><p>{prose(few(), OTHER_MARK)}</p><input></form>",
         lambda: f"<ul>{links(few())}</ul>",
     ]
+    # Readers' comments often bear no name; then only an article element before them tells.
+    comments = "<div>" + "".join(f"<div><p>{prose(some(), OTHER_MARK)}</p></div>" for _ in range(random.randint(0, 4))) + "</div>"
     start, end = random.choice(
-        (("<article>", "</article>"), ("<main>", "</main>"), (f"<div {name(ARTICLE_NAMES)}>", "</div>"), ("<div>", "</div>"), ("", ""))
+        (
+            ("<article>", "</article>"), ("<article>", f"</article>{comments}"), ("<main><article>", f"</article>{comments}</main>"),
+            ("<main>", "</main>"), (f"<div {name(ARTICLE_NAMES)}>", "</div>"), ("<div>", "</div>"), ("", ""),
+        )
     )
     body = f"<h1>{prose(random.randint(2, 9))[: random.choice((None, -1))]}</h1>"
     for _ in range(random.randint(2, 12)):
@@ -282,6 +325,8 @@ def training_page(random: Random) -> str:
             body += f"<p>{prose(random.choice((many(), random.randint(1, 5))))}</p>"
         elif kind < 0.9:
             body += "<ul>" + "".join(f"<li>{prose(few())}</li>" for _ in range(3)) + "</ul>"
+        elif kind < 0.93 and start not in ("", "<div>"):
+            body += f"<ul>{links(few())}</ul>".replace(OTHER_MARK, "")
         else:
             body += random.choice(others[2:5])()
     around = [random.choice(others)() for _ in range(random.randint(1, 5))]
@@ -296,10 +341,9 @@ def trained(pages: int = 300, rounds: int = 400, seed: int = 5) -> np.ndarray:
     """Weights of a logistic classifier fitted on the blocks of ``pages`` made-up pages."""
     random, rows, labels = Random(seed), [], []
     for _ in range(pages):
-        for block in blocks(training_page(random)):
-            if text := block.text().replace(OTHER_MARK, ""):
-                rows.append(features(block, text))
-                labels.append(OTHER_MARK not in "".join(block.parts))
+        found, _, seen = texts_of(training_page(random))
+        rows += seen
+        labels += [OTHER_MARK not in "".join(block.parts) for block in found]
     x, y = np.array(rows, float), np.array(labels, float)
     weights, step = np.zeros(len(FEATURES)), np.full(len(FEATURES), 1e-6)
     for _ in range(rounds):

@@ -3,6 +3,7 @@
 from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 
 from fleetwise.llm import html_text
@@ -17,6 +18,42 @@ def test_held_out_pages():
     assert right >= 190
 
 
+def unnamed_page(random):
+    """A made-up page of bare elements, unlike the training pages: tables, quotes, verse, wrapped paragraphs.  Text outside the article is marked."""
+    say = lambda low, high: " ".join("".join(random.choices(("ba", "no", "rel", "ti"), k=random.randint(1, 3))) for _ in range(random.randint(low, high)))
+    mark = html_text.OTHER_MARK
+    menu = lambda tag: "".join(f"<{tag}><a href='?a>b'>{mark}{say(1, 3)}</a></{tag}>" for _ in range(random.randint(4, 9)))
+    around = [lambda: f"<table><tr>{menu('td')}</tr></table>", lambda: f"<div>{menu('span')}</div>", lambda: f"<div>{menu('div')}<div>{mark}{say(2, 6)}.</div>{menu('div')}</div>"]
+    parts = [
+        lambda: f"<p>{say(15, 70)}.</p>",
+        lambda: f"<blockquote><p>{say(8, 20)}.</p><p>{say(1, 3)}</p></blockquote>",
+        lambda: "<p>" + "<br>".join(say(3, 7) for _ in range(4)) + "</p>",
+        lambda: f"<figure><img><figcaption>{say(1, 5)}</figcaption></figure>",
+        lambda: f"<p><a href='/'>{say(1, 4)}</a></p>",
+        lambda: f"<dl><dt>{say(1, 2)}</dt><dd>{say(5, 12)}.</dd></dl>",
+    ]
+    body = "".join(random.choices(parts, (6, 1, 1, 1, 1, 1))[0]() for _ in range(random.randint(5, 12)))
+    return f"<html><body>{random.choice(around)()}<div><h2>{say(2, 6)}</h2>{parts[0]()}{body}{parts[0]()}</div>{random.choice(around)()}</body></html>"
+
+
+def blocks_right(page, **edges):
+    """Share of a page's blocks that are rightly taken or left."""
+    marked = html_text.texts_of(page)[1]
+    scores = np.clip(np.array(html_text.texts_of(page.replace(html_text.OTHER_MARK, ""))[2], float) @ html_text.trained(), -html_text.SURE, html_text.SURE)
+    found = html_text.texts_of(page)[0]
+    taken = html_text.source_side(scores.tolist(), html_text.smoothness(found, **edges))
+    return sum(main == (html_text.OTHER_MARK not in text) for main, text in zip(taken, marked)) / len(marked)
+
+
+def test_the_cut_improves_unseen_layouts():
+    random = Random(9)
+    pages = [unnamed_page(random) for _ in range(150)]
+    alone = [blocks_right(p, adjacent=0, related=0) for p in pages]
+    cut = [blocks_right(p, adjacent=1, related=2) for p in pages]
+    assert np.mean(cut) > 0.98 > np.mean(alone)
+    assert cut.count(1) > 2 * alone.count(1)
+
+
 def test_least_cut():
     random = Random(3)
     for _ in range(200):
@@ -47,6 +84,11 @@ SENTENCE = "The committee met on Tuesday to discuss the new harbour plan."
         (f"<article><p>{SENTENCE}</p><p>Photo &copy; Harbour Office</p></article>", f"{SENTENCE} Photo © Harbour Office"),
         (f"<div><h1>Plan</h1><div>{SENTENCE}</div></div><div>&copy; Harbour News. All rights reserved.</div>", f"Plan {SENTENCE}"),
         ("<p>Hello</p>", "Hello"),
+        (f"<article><p>{SENTENCE}</p><ul><li><a href=/a>Harbour plan</a></li><li><a href=/b>Budget</a></li></ul></article>", f"{SENTENCE} Harbour plan Budget"),
+        (f"<article><p>{SENTENCE}</p></article><div><div><p>I do not agree with any of this.</p></div><div><p>{SENTENCE}</p></div></div>", SENTENCE),
+        (f"<main><article><p>{SENTENCE}</p></article><div><p>A reader thinks that this is fine.</p></div></main>", SENTENCE),
+        (f"<article><p title='a > b' data-x=\"c > 'd\">{SENTENCE}</p><p title=it's>{SENTENCE}</p></article>", f"{SENTENCE} {SENTENCE}"),
+        (f'<article><p title="never closed>{SENTENCE}</p><p>{SENTENCE}</p></article>', f"{SENTENCE} {SENTENCE}"),
     ],
 )
 def test_layouts(page, text):
