@@ -16,12 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.llm.rows import ROW, same_rows, sized
 from fleetwise.sources.store import checkpointed
 
-# A table of hashes up to this number of rows (about 50 bytes each) travels to every task.
-BROADCAST_ROWS = 1_000_000
-
-
 def shingles(text: Column, words: int, of: Callable[[Column], Column] = lambda run: F.concat_ws(" ", run), whole: bool = False) -> Column:
     """``of`` each run of ``words`` words, lower-cased and without punctuation, as an array.
 
@@ -38,21 +35,6 @@ def shingles(text: Column, words: int, of: Callable[[Column], Column] = lambda r
     return F.transform(F.array(split), runs)[0]
 
 
-def sized(side: DataFrame) -> DataFrame:
-    """``side`` with a broadcast hint if a count shows that it is small."""
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
-
-
-# Tells rows apart that share an id or have none.
-ROW = ["doc_id", "digest"]
-
-
-def same_rows(rows: DataFrame, chosen: DataFrame, doc_id: str = "doc_id", digest: Column | None = None) -> tuple[DataFrame, Column]:
-    """``chosen`` (doc_id, digest), broadcast if small, and what joins ``rows`` with it."""
-    chosen = sized(chosen.select(F.col("doc_id").alias("chosen_id"), F.col("digest").alias("chosen_digest")))
-    return chosen, rows[doc_id].eqNullSafe(F.col("chosen_id")) & ((rows["digest"] if digest is None else digest) == F.col("chosen_digest"))
-
-
 def leaking_rows(
     docs: DataFrame, items: DataFrame, words: int = 5, containment: float = 0.8, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:

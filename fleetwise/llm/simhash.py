@@ -13,6 +13,7 @@ of thousands.
 
 from __future__ import annotations
 
+from hashlib import sha256
 from itertools import accumulate, combinations
 from math import ceil, log2
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.llm.rows import ROW, same_rows
 from fleetwise.llm.workers import map_batches
 from fleetwise.sources.store import checkpointed
 
@@ -28,6 +30,8 @@ BITS = 64
 SEED = 42
 # Fingerprints whose variants one task spells out at once (about 2,000 each).
 FINGERPRINTS_PER_TASK = 2_000
+# Tasks that a crowded bucket is dealt to; each gets all of its fingerprints, 8 bytes apiece.
+TASKS_PER_BUCKET = 64
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -55,7 +59,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text", **more: Column) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every document, and ``more`` strings by name."""
+    """doc_id and fingerprint (its 64 bits as a long) of every document, and ``more`` longs by name."""
     names = list(more)
 
     def hashed(batches):
@@ -67,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *(c.alias(name) for name, c in more.items())
     )
-    return map_batches(rows, hashed, ", ".join(["doc_id long", "fingerprint long", *(f"{name} string" for name in more)]))
+    return map_batches(rows, hashed, ", ".join(["doc_id long", "fingerprint long", *(f"{name} long" for name in more)]))
 
 
 def masks(bits: int, flips: int) -> list[int]:
@@ -75,27 +79,43 @@ def masks(bits: int, flips: int) -> list[int]:
     return [sum(1 << b for b in chosen) for k in range(flips + 1) for chosen in combinations(range(bits), k)]
 
 
+def share_of(numbers: np.ndarray, shares: int) -> np.ndarray:
+    """The share of 0 to ``shares`` - 1 (a power of two) that each variant belongs to.
+
+    Every bit of the share is the parity of some of the variant's bits.  So flipping bits
+    of a variant changes its share by the share of the flipped bits alone (exclusive or),
+    and the variants that a fingerprint has in a share are known without making the others.
+    """
+    found = np.zeros(len(numbers), np.int64)
+    for bit in range(shares.bit_length() - 1):
+        chosen = np.uint64(int.from_bytes(sha256(b"%d" % bit).digest()[:8]))
+        found |= (np.bitwise_count(numbers & chosen) & 1).astype(np.int64) << bit
+    return found
+
+
 def local_links(prints: np.ndarray, bucket: int, lead: int, radius: int, share: int, shares: int) -> tuple[np.ndarray, np.ndarray]:
     """Links among fingerprints that share a variant with the leading bits ``bucket``.
 
-    Only the variants of one of ``shares`` equal shares are spelled out.  Returns
+    Only the variants of one of ``shares`` shares are spelled out.  Returns
     fingerprints and the least-numbered fingerprint that each is linked with,
     directly or through others here.
     """
     low = np.uint64(BITS - lead)
     apart = np.bitwise_count((prints >> low) ^ np.uint64(bucket))
     base = (prints & np.uint64((1 << (BITS - lead)) - 1)) | np.uint64(bucket << (BITS - lead))
+    home = share_of(base, shares)
     variants, owners = [], []
     for flips in range(radius + 1):
         # Fingerprints with so many leading bits to flip have the rest of the radius left.
         own = np.flatnonzero(apart == radius - flips).astype(np.int32)
-        for mask in masks(BITS - lead, flips) if len(own) else ():
-            found = base[own] ^ np.uint64(mask)
-            who = own
-            if shares > 1:
-                mine = (found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(shares) == np.uint64(share)
-                found, who = found[mine], own[mine]
-            variants.append(found)
+        if not len(own):
+            continue
+        own = own[np.argsort(home[own], kind="stable")]
+        begins = np.searchsorted(home[own], np.arange(shares + 1))
+        flipped = np.array(masks(BITS - lead, flips), np.uint64)
+        for mask, origin in zip(flipped, share_of(flipped, shares) ^ share):
+            who = own[begins[origin] : begins[origin + 1]]
+            variants.append(base[who] ^ mask)
             owners.append(who)
     empty = np.zeros(0, np.uint64)
     if not variants:
@@ -138,18 +158,19 @@ def close_links(prints: DataFrame, count: int, max_distance: int) -> DataFrame:
     sent = F.explode(F.array([F.lit(m).cast("long") for m in masks(lead, radius)]))
     dealt = prints.select("fingerprint", F.shiftrightunsigned("fingerprint", BITS - lead).alias("lead_bits"), sent.alias("flipped"))
     dealt = dealt.select("fingerprint", F.col("lead_bits").bitwiseXOR(F.col("flipped")).alias("bucket"), "flipped")
-    # Alike fingerprints crowd in few buckets.  A crowded bucket's variants are split
-    # into shares, each for a task of its own.  At most 2**lead rows are broadcast.
+    # Alike fingerprints crowd in few buckets.  A crowded bucket's variants are split into
+    # shares, which are dealt to several tasks.  At most 2**lead rows are broadcast.
     crowd = F.count(F.when(F.col("flipped") == 0, 1))
-    shares = dealt.groupBy("bucket").agg(F.greatest(F.lit(1), F.ceil(crowd / (2 * FINGERPRINTS_PER_TASK))).alias("shares"))
+    shares = dealt.groupBy("bucket").agg(F.greatest(F.lit(1), F.pow(F.lit(2), F.ceil(F.log2(crowd / (2 * FINGERPRINTS_PER_TASK))))).cast("int").alias("shares"))
     split = dealt.join(F.broadcast(shares), "bucket").select(
-        "fingerprint", "bucket", "shares", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+        "fingerprint", "bucket", "shares", F.explode(F.sequence(F.lit(0), F.least(F.col("shares"), F.lit(TASKS_PER_BUCKET)) - 1)).alias("share")
     )
 
     def link(group: pa.Table) -> pa.Table:
         own = np.sort(group["fingerprint"].to_numpy().view(np.uint64))
         bucket, share, shares = (group[c][0].as_py() for c in ("bucket", "share", "shares"))
-        a, b = local_links(own, bucket, lead, radius, share, shares)
+        found = [local_links(own, bucket, lead, radius, s, shares) for s in range(share, shares, TASKS_PER_BUCKET)]
+        a, b = map(np.concatenate, zip(*found))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return split.groupBy("bucket", "share").applyInArrow(link, "a long, b long").distinct()
@@ -213,18 +234,16 @@ def first_of_each_group(
     """Exactly one row of each group of near-duplicates, with all its columns.
 
     The row with the least id stays, one without an id only if none has one.  Ids may
-    repeat: rows are told apart by id and text, and of equal ones any stays.
+    repeat: rows are told apart by id and text, and of equal ones any stays.  Texts are
+    not shuffled unless there are very many copies or equal rows.
     """
-    digest = F.coalesce(F.sha2(F.col(text), 256), F.lit(""))
+    digest = F.xxhash64(docs[text])
     rows = checkpointed(fingerprints(docs, shingle, doc_id, text, digest=digest))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW)
     judged = checkpointed(
-        rows.join(least_of_groups(rows, key, max_distance), "fingerprint").select(
-            F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "fingerprint", key.eqNullSafe(F.col("least")).alias("stays")
-        )
+        rows.join(least_of_groups(rows, key, max_distance), "fingerprint").select(*ROW, "fingerprint", key.eqNullSafe(F.col("least")).alias("stays"))
     )
-    copies = judged.where("NOT stays").select("copy_id", "copy_digest")
-    kept = docs.join(copies, docs[doc_id].cast("long").eqNullSafe(copies.copy_id) & (digest == copies.copy_digest), "left_anti")
+    kept = docs.join(*same_rows(docs, judged.where("NOT stays"), doc_id, digest), "left_anti")
     # All rows that stay in a group have one id and text, and so one fingerprint.
     stay = judged.where("stays").agg(F.count("*"), F.count_distinct("fingerprint")).first()
     return kept if stay[0] == stay[1] else kept.dropDuplicates([doc_id, text])

@@ -55,7 +55,7 @@ def test_part_of_an_item(spark, monkeypatch):
     wanted = {(1, 1, 0.8), (3, 1, 1.0), (None, 1, 1.0), (6, 4, 1.0), (6, 2, 1.0)}
     assert {tuple(r) for r in decontamination.find_leaks(docs, items).collect()} == wanted
     # Tables too large for a broadcast are shuffled.
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("fleetwise.llm.rows.BROADCAST_ROWS", 0)
     assert {tuple(r) for r in decontamination.find_leaks(docs, items).collect()} == wanted
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [2, 4, 5]
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
@@ -65,7 +65,7 @@ def test_part_of_an_item(spark, monkeypatch):
 @pytest.mark.parametrize("limit", [0, 1_000_000])
 def test_rows_without_an_id_of_their_own(spark, monkeypatch, limit):
     """Which rows stay is as a comparison of every row with every item has it, whatever their ids."""
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr("fleetwise.llm.rows.BROADCAST_ROWS", limit)
     random = Random(3)
     text = lambda most: " ".join(random.choices("abcdefgh", k=random.randint(0, most)))
     rows = [(random.choice([None, 1, 2, 3]), text(40)) for _ in range(120)] + [(None, None), (1, None)]

@@ -59,6 +59,31 @@ def test_all_links_are_found(spark, monkeypatch, per_task):
     assert len(pairs) == len(set(wanted)) == len(set(found))
 
 
+def test_work_of_a_crowd_is_shared():
+    """Alike fingerprints in one bucket: every variant has one share, and a share makes about its part of them."""
+    crowd = np.unique(np.random.default_rng(4).integers(0, 1 << 24, 3_000, np.uint64) << np.uint64(9))
+    links, made = set(), []
+    for share in range(8):
+        a, b = simhash.local_links(crowd, 0, 20, 2, share, 8)
+        links |= set(zip(a.tolist(), b.tolist()))
+        variants = crowd[:, None] ^ np.array(simhash.masks(44, 2), np.uint64)
+        made.append(int((simhash.share_of(variants.ravel(), 8) == share).sum()))
+    assert sum(made) == variants.size and max(made) < 1.2 * variants.size / 8
+    nodes = crowd.tolist()
+    root = {p: p for p in nodes}
+
+    def top(p):
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for a, b in links:
+        x, y = sorted((top(a), top(b)))
+        root[y] = x
+    wanted, found = groups_by_all_pairs(nodes, 4), [top(p) for p in nodes]
+    assert len(set(zip(wanted, found))) == len(set(wanted)) == len(set(found)) < len(nodes)
+
+
 def test_odd_distances_are_refused(spark):
     with pytest.raises(ValueError):
         simhash.close_links(spark.createDataFrame([(1,)], "fingerprint long"), 1, 3)
