@@ -45,9 +45,37 @@ def test_verdicts_agree_with_labels(spark, data_root):
 
 
 def test_failed_lines_go(spark):
-    menu, notice, shout = "Home | News | Sport | About", "This site uses cookies.", "BUY ALL OF THIS RIGHT NOW."
-    rows = [(1, f"{menu}\n{PROSE}\n\n{notice}\n{shout}", 5), (2, "\n".join([menu] * 3 + [f"{i} | {i + 1} | {i + 2}" for i in range(60)]), 5), (3, PROSE, None), (4, None, 1)]
+    menu, label, shout = "Home | News | Sport | About", "Read more", "BUY ALL OF THIS RIGHT NOW."
+    rows = [(1, f"{menu}\n{PROSE}\n\n{label}\n{shout}", 5), (2, "\n".join([menu] * 3 + [f"{i} | {i + 1} | {i + 2}" for i in range(60)]), 5), (3, PROSE, None), (4, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
     kept = line_quality.clean_documents(docs)
     assert kept.schema == docs.schema
     assert [tuple(r) for r in kept.collect()] == [(1, f"{PROSE}\n", 5), (3, PROSE, None)]
+
+
+def article(number):
+    return "\n".join(" ".join(f"a{number}w{i}x{j}" for j in range(12)) + "." for i in range(6))
+
+
+def test_notices_of_any_language_go(spark):
+    notices = ["This site uses cookies.", "Diese Seite verwendet Cookies.", "Ce site utilise des cookies.", "Este sitio usa cookies, según la ley.", "当サイトはクッキーを使用します。"]
+    rows = [(i, f"{article(i)}\n  {notices[i % 5]}\r") for i in range(60)]
+    kept = line_quality.clean_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: article(i) for i in range(60)}
+
+
+def test_copies_and_rare_lines_are_no_notices(spark):
+    copies = [(i, article(0)) for i in range(50)]
+    near = [(100 + i, article(1).replace("a1w2x3", f"edit{i}") if i % 3 == 0 else article(1)) for i in range(60)]
+    rare = [(200 + i, f"{article(i)}\nThis stands in nine texts.") for i in range(2, 11)]
+    docs = spark.createDataFrame([*copies, *near, *rare, (None, None)], "doc_id long, text string")
+    assert line_quality.notices(docs, line_quality.LineRules()) == frozenset()
+    kept = line_quality.clean_documents(docs)
+    assert sorted(map(tuple, kept.collect())) == sorted(copies + near + rare)
+
+
+def test_share_of_documents_decides(spark):
+    rows = [(i, f"{article(i)}\nKnown to some." if i < 40 else article(i)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [len(line_quality.notices(docs, line_quality.LineRules(notice_share=share))) for share in (0.1, 0.11)]
+    assert found == [1, 0]
