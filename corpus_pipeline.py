@@ -21,8 +21,8 @@ def sized(docs: DataFrame) -> DataFrame:
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Failed lines are removed, and documents that they were most of go."""
-    return sized(line_quality.clean_documents(docs))
+    """Failed lines are removed, and documents that they were most of go; short texts stay, as packing joins them."""
+    return sized(line_quality.clean_documents(docs, line_quality.LineRules(min_words=1)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
