@@ -1,20 +1,21 @@
 """Tool calls of chats, linked with their results and written as canonical JSON.
 
-Calls and results meet on their identifiers.  A call may use the result of an
-earlier one; steps number the calls so that each comes after the one it uses.
-Steps are found by doubling: every round, a call looks up the call its reference
-leads to and goes on from there, so a chain of a thousand calls takes ten rounds.
+Calls and results meet on their identifiers.  A call may use the results of earlier
+ones; steps number the calls so that each comes after all that it uses.  Steps are
+found by doubling: every round, a call looks up the calls its references lead to and
+goes on from there, so a chain of a thousand calls takes ten rounds.  A call that
+uses several waits until at most one of them is open.
 """
 
 from __future__ import annotations
 
 import json
 from functools import lru_cache
-from math import ceil, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleetwise.llm.workers import map_batches
 from fleetwise.sources.store import checkpointed
@@ -135,35 +136,51 @@ def checked(arguments: str | None, schema: str | None) -> tuple[object, str | No
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and step of each call; 0 for one that uses no known call.
+    """conv_id, call_id and step of each call: one more than the greatest step among
+    the known calls that it uses, 0 for one that uses none.
 
-    ``after`` names the used call.  Calls in or behind a circle get a null step.
+    ``after`` names the used call or lists several.  Of repeated rows of a call all
+    count.  Calls in or behind a circle get a null step.
     """
-    nodes = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min("after").alias("after"))
-    known = nodes.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
-    nodes = nodes.join(known, ["conv_id", "after"], "left").select(
-        "conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("next"), F.when(F.col("known"), 1).otherwise(0).cast("long").alias("step")
+    named = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
+    several = isinstance(calls.schema["after"].dataType, ArrayType)
+    uses = named.select("conv_id", "call_id", F.explode("after" if several else F.array("after")).alias("next")).distinct()
+    nodes = named.select("conv_id", "call_id").distinct()
+    known = uses.join(nodes.withColumnRenamed("call_id", "next"), ["conv_id", "next"])
+    # A row says: the step is at least ``least``, and at least ``more`` above that of ``next``.
+    state = checkpointed(
+        nodes.selectExpr("conv_id", "call_id", "CAST(NULL AS string) AS next", "0L AS more", "0L AS least").unionByName(
+            known.selectExpr("conv_id", "call_id", "next", "1L AS more", "0L AS least")
+        )
     )
-    state = checkpointed(nodes)
-    for _ in range(ceil(log2(max(2, state.count()))) + 1):
-        if state.where("next IS NOT NULL").isEmpty():
-            break
-        ahead = state.select("conv_id", F.col("call_id").alias("next"), F.col("next").alias("beyond"), F.col("step").alias("more"))
-        state = checkpointed(
-            state.join(ahead, ["conv_id", "next"], "left").select(
-                "conv_id", "call_id", F.col("beyond").alias("next"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")
-            )
+    longest, waiting = nodes.count(), None
+    while (left := state.where("next IS NOT NULL").select("conv_id", "call_id").distinct().count()) and left != waiting:
+        waiting = left
+        # What is said of calls that wait for one other call at most can take their place.
+        plain_ones = (
+            state.groupBy("conv_id", F.col("call_id").alias("next"))
+            .agg(F.count("next").alias("refs"), F.max("next").alias("beyond"), F.max("more").alias("further"), F.max("least").alias("floor"))
+            .where("refs <= 1")
+        )
+        ahead = state.where("next IS NOT NULL").join(plain_ones, ["conv_id", "next"], "left").select(
+            "conv_id",
+            "call_id",
+            F.when(F.col("refs").isNull(), F.col("next")).otherwise(F.col("beyond")).alias("next"),
+            F.least(F.col("more") + F.coalesce("further", F.lit(0)), F.lit(longest)).alias("more"),
+            F.greatest("least", F.col("more") + F.col("floor")).alias("least"),
         )
-    return state.select("conv_id", "call_id", F.when(F.col("next").isNull(), F.col("step")).alias("step"))
+        rows = state.where("next IS NULL").unionByName(ahead).withColumn("more", F.when(F.col("next").isNull(), 0).otherwise(F.col("more")))
+        state = checkpointed(rows.groupBy("conv_id", "call_id", "next").agg(F.max("more").alias("more"), F.max("least").alias("least")))
+    return state.groupBy("conv_id", "call_id").agg(F.when(F.count("next") == 0, F.max("least")).alias("step"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call, and per result without a call, with its canonical JSON.
 
     ``calls`` has conv_id, call_id, turn, name, arguments (JSON text) and after (the
-    call whose result it uses, or null); ``results`` conv_id, call_id, turn and content;
+    call whose result it uses, a list of such calls, or null); ``results`` conv_id, call_id, turn and content;
     ``tools`` name and parameters (a JSON schema).  Sorting by conv_id, step, turn and
-    call_id puts each call after the one it uses.
+    call_id puts each call after those it uses.
 
     ``status`` is ``linked``, ``unanswered`` (no result) or ``uncalled`` (no call).
     ``error`` says what is wrong with the arguments, or that calls use each other in a

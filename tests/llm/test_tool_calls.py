@@ -63,6 +63,28 @@ def test_long_chains(spark):
     assert steps == {str(c): i for i, c in enumerate(chain)}
 
 
+def longest_path(uses, call, path=()):
+    """The step of a call by following all that it uses; null in or behind a circle."""
+    if call in path:
+        return None
+    steps = [longest_path(uses, u, (*path, call)) for u in uses[call] if u in uses]
+    return None if None in steps else max(steps, default=-1) + 1
+
+
+def test_calls_that_use_several(spark):
+    random, uses = Random(2), {}
+    for conv in range(12):
+        for call in range(14):
+            uses[conv, call] = {(conv, random.randrange(call)) for _ in range(random.randrange(4)) if call}
+    uses[3, 4] |= {(3, 9)}
+    uses[3, 9] |= {(3, 4), (3, 2)}
+    uses[5, 1] = {(5, 1)}
+    uses[6, 2] |= {(6, 99)}
+    rows = [(conv, str(call), [str(u) for _, u in used] + [None] if used else None) for (conv, call), used in uses.items()]
+    found = tool_calls.call_steps(spark.createDataFrame(rows, "conv_id long, call_id string, after array<string>")).collect()
+    assert {(r.conv_id, int(r.call_id)): r.step for r in found} == {call: longest_path(uses, call) for call in uses}
+
+
 def test_no_rows(spark):
     frames = [spark.createDataFrame([], s) for s in (CALLS, RESULTS, TOOLS)]
     assert tool_calls.link_tool_calls(*frames).count() == 0
